@@ -38,7 +38,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((k, (round(v[1], 6) if k == "f" and not math.isnan(v[1]) else v)) for k, v in row)
+    return tuple((k, (round(v, 6) if k == "f" and not math.isnan(v) else v)) for k, v in row)
 
 
 def _close(a, b, rel):
