@@ -14,7 +14,10 @@ Modes (how text becomes vertices and edges):
 
 Extraction is projected *before* repeated deliveries are removed: copies
 share ``line_id`` and are identical, so the shuffle that removes them moves
-the parsed columns instead of whole page bodies.
+the parsed columns instead of whole page bodies.  Because copies are
+identical, removing them is a hash ``distinct`` over the projected row, which
+runs as a hash aggregation with map-side combining (a per-key ``first`` over
+string and array columns would fall back to a sort-based aggregation).
 """
 
 from __future__ import annotations
@@ -62,14 +65,14 @@ def parse_pages(
     check_mode(mode)
     if mode == PER_RECORD:
         out = lines.select("line_id", slice_title("value").alias("title"), per_record_links("value").alias("links"))
-        return out.dropDuplicates(["line_id"])
+        return out.distinct()
 
     projected = lines.select("line_id", regex_title("value").alias("title"), links("value").alias("links"))
     if observation is not None:
         projected = projected.observe(
             observation, F.count(F.when(F.col("title").isNull(), 1)).alias("untitled_lines")
         )
-    projected = projected.dropDuplicates(["line_id"])
+    projected = projected.distinct()
     if mode == MULTIGRAPH:
         return projected.where(F.col("title").isNotNull())
     return projected.select(
@@ -83,7 +86,7 @@ def untitled_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is ``null`` (no value), ``blank`` (empty or only white space)
     or ``no_title``.  Lines with an empty title ``<title></title>`` are titled.
     """
-    distinct = lines.dropDuplicates(["line_id"])
+    distinct = lines.select("line_id", "value").distinct()
     return distinct.where(regex_title("value").isNull()).select(
         "line_id",
         "value",
@@ -96,14 +99,14 @@ def untitled_lines(lines: DataFrame) -> DataFrame:
 
 def line_titles(lines: DataFrame) -> DataFrame:
     """``(line_id, title)`` for every distinct line by the regex rule; null when untitled."""
-    return lines.select("line_id", regex_title("value").alias("title")).dropDuplicates(["line_id"])
+    return lines.select("line_id", regex_title("value").alias("title")).distinct()
 
 
 def line_titles_per_record(lines: DataFrame) -> DataFrame:
     """``(line_id, title)`` for every distinct line by the slice rule; never null."""
-    return lines.select("line_id", slice_title("value").alias("title")).dropDuplicates(["line_id"])
+    return lines.select("line_id", slice_title("value").alias("title")).distinct()
 
 
 def line_links(lines: DataFrame) -> DataFrame:
     """``(line_id, links)`` for every distinct line; empty list for a null value."""
-    return lines.select("line_id", links("value").alias("links")).dropDuplicates(["line_id"])
+    return lines.select("line_id", links("value").alias("links")).distinct()

@@ -15,13 +15,14 @@ Every mode reduces to the same two frames, so the loop never sees the mode:
   the share of ``src``'s rank that flows to ``dst`` per round.  Repeated links
   are folded into the weight, which shrinks the per-round join.
 
-Physical plan of a round: ``transitions`` is hash-partitioned by ``src`` and
-``vertices`` by ``title`` with the same partition count, and the ranks of the
-previous round come out of the aggregation partitioned by ``title``.  So the
-join with the ranks and the join with the vertex set need no exchange: each
-round shuffles only the partially aggregated contributions, once.  Every round
-is written as a reliable checkpoint, which cuts the lineage and survives
-the loss of executors.
+Physical plan of a round: ``transitions`` is written once as a table bucketed
+by ``src``, ``vertices`` as one bucketed by ``title``, and every round's ranks
+as one bucketed by ``title``, all with the same bucket count.  The join of the
+transitions with the ranks and the join of the summed mass with the vertex set
+are therefore bucket-aligned and need no exchange: a round shuffles only the
+partially aggregated contributions, once, and never moves the edge table.
+Writing each round to the shared work folder also cuts the lineage and lets a
+job survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph import MULTIGRAPH, PER_RECORD
 from pagegraph.operators.graph import build_edges, vertex_roles
 from pagegraph.operators.parse import check_mode
-from pagegraph.session import default_partitions, work_dir
+from pagegraph.session import default_partitions, write_bucketed
 
 
 @dataclass
@@ -81,21 +83,17 @@ def transitions_from_state(state: DataFrame) -> DataFrame:
 def assemble_graph(
     spark: SparkSession, vertices: DataFrame, transitions: DataFrame, partitions: int | None = None
 ) -> LinkGraph:
-    """Co-partition, checkpoint and count the graph; N = 0 is an error.
+    """Write the graph as bucketed work tables and count it; N = 0 is an error.
 
     ``vertices`` needs a ``title`` column; ``dangling`` is derived from the transitions.
     """
     parts = partitions or default_partitions(spark)
-    work_dir(spark)
-    trans = transitions.repartition(parts, "src").checkpoint()
+    trans = write_bucketed(transitions.select("src", "dst", "weight"), "src", parts, "transitions")
     sources = trans.select(F.col("src").alias("title")).distinct().withColumn("has_out", F.lit(True))
-    verts = (
-        vertices.select("title")
-        .repartition(parts, "title")
-        .join(sources, "title", "left")
-        .select("title", F.col("has_out").isNull().alias("dangling"))
-        .checkpoint()
+    flagged = vertices.select("title").join(sources, "title", "left").select(
+        "title", F.col("has_out").isNull().alias("dangling")
     )
+    verts = write_bucketed(flagged, "title", parts, "vertices")
     n = verts.count()
     if n == 0:
         raise ValueError("the graph has no vertices")
@@ -105,10 +103,18 @@ def assemble_graph(
 def build_graph(
     spark: SparkSession, parsed: DataFrame, mode: str = MULTIGRAPH, partitions: int | None = None
 ) -> LinkGraph:
-    """The rank loop's graph from parsed pages of the given mode."""
-    edges = build_edges(parsed, mode)
-    vertices = vertex_roles(parsed).select("title")
-    return assemble_graph(spark, vertices, transitions_from_edges(edges, mode), partitions)
+    """The rank loop's graph from parsed pages of the given mode.
+
+    ``parsed`` feeds both the edge table and the vertex table, so it is kept
+    (memory, spilling to disk) while the two are written.
+    """
+    kept = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        edges = build_edges(kept, mode)
+        vertices = vertex_roles(kept).select("title")
+        return assemble_graph(spark, vertices, transitions_from_edges(edges, mode), partitions)
+    finally:
+        kept.unpersist()
 
 
 def init_ranks(vertices: DataFrame, n: int) -> DataFrame:
@@ -150,7 +156,8 @@ def rank_rounds(
     ranks = start if start is not None else init_ranks(graph.vertices, graph.n)
     yield 0, ranks
     for i in range(1, iterations + 1):
-        ranks = rank_step(graph.vertices, graph.transitions, ranks, alpha, graph.n).checkpoint()
+        step = rank_step(graph.vertices.select("title"), graph.transitions, ranks, alpha, graph.n)
+        ranks = write_bucketed(step, "title", graph.partitions, "ranks")
         yield i, ranks
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_bucketed(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key`` under the work folder and read it back.
+
+    The table is external (its files live under the shared work folder) and is
+    registered in the session catalog only so that Spark knows its bucketing:
+    joins and aggregations on ``key`` between tables of equal bucket count need
+    no exchange.
+    """
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    name = f"pagegraph_{label}_{tag}"
+    path = f"{work_dir(spark)}/{label}-{tag}"
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm

@@ -24,8 +24,12 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``.  Rows sharing a ``line_id`` are identical copies."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Rows sharing a ``line_id`` are identical copies, so a hash ``distinct`` over
+    the whole row removes them.
+    """
+    return lines.distinct()
 
 
 def scan_page_lines(spark: SparkSession, path: str) -> DataFrame:
