@@ -54,6 +54,18 @@ def write_bucketed(df: DataFrame, key: str, buckets: int, label: str) -> DataFra
     return spark.table(name)
 
 
+def write_table_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and read it back.
+
+    Used to fix a nondeterministic intermediate result (ids, samples) so that
+    every later use sees the same rows, and to cut a long lineage.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
