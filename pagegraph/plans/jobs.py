@@ -3,7 +3,7 @@
 Output layout of a ranking run under ``output``:
 
 * ``parse/``      graph state at the uniform start (``title<TAB>{json}``)
-* ``rank-<i>/``   graph state after round i + 1 (so ``rank-0`` is round 1)
+* ``rank-<i>/``   graph state after round i
 * ``sort/``       the ranking in rank order, one file
 * ``quarantine/`` lines or requests set aside, when the job has any
 
@@ -35,8 +35,8 @@ from pagegraph.sources.pages import open_page_lines
 
 
 def _state_folder(output: str, round_no: int) -> str:
-    """Folder of the state after ``round_no`` rounds: ``parse`` for 0, ``rank-<round_no - 1>`` after."""
-    return f"{output}/parse" if round_no == 0 else f"{output}/rank-{round_no - 1}"
+    """Folder of the state after ``round_no`` rounds: ``parse`` for 0, ``rank-<round_no>`` after."""
+    return f"{output}/parse" if round_no == 0 else f"{output}/rank-{round_no}"
 
 
 def initial_state(spark: SparkSession, lines: DataFrame, partitions: int | None = None) -> tuple[R.LinkGraph, DataFrame]:
