@@ -31,11 +31,11 @@ def ranks_for_mode(spark: SparkSession, folder: str, mode: str, iterations: int
 
 # ---------------------------------------------------------------- reference SQL
 
-# Multigraph PageRank in DuckDB: rounds are unrolled by the caller with
-# ``multigraph_pagerank_sql(k)``.
-def multigraph_pagerank_sql(iterations: int = ITERATIONS, alpha: float = ALPHA) -> str:
+# PageRank in DuckDB, rounds unrolled as CTEs r0 .. rk over the views ``vertices``
+# and ``edges`` of a base statement.
+def pagerank_rounds_sql(iterations: int = ITERATIONS, alpha: float = ALPHA, base: str = MULTIGRAPH_BASE_SQL) -> str:
     parts = [
-        MULTIGRAPH_BASE_SQL,
+        base,
         ", n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM vertices),",
         " d AS (SELECT src, count(*) AS deg FROM edges GROUP BY src),",
         " w AS (SELECT e.src, e.dst, count(*) / any_value(d.deg) AS weight FROM edges e JOIN d ON d.src = e.src GROUP BY e.src, e.dst),",
@@ -47,10 +47,22 @@ def multigraph_pagerank_sql(iterations: int = ITERATIONS, alpha: float = ALPHA)
             f" FROM vertices v CROSS JOIN n LEFT JOIN (SELECT w.dst, sum(r.rank * w.weight) AS mass"
             f" FROM w JOIN r{i - 1} r ON r.title = w.src GROUP BY w.dst) m ON m.dst = v.title)"
         )
-    parts.append(f" SELECT title, rank FROM r{iterations}")
     return "\n".join(parts)
 
 
+def multigraph_pagerank_sql(iterations: int = ITERATIONS, alpha: float = ALPHA) -> str:
+    return pagerank_rounds_sql(iterations, alpha) + f" SELECT title, rank FROM r{iterations}"
+
+
+# Distinct-links rules: every line, untitled ones under '', each line's links
+# at their first occurrence, empty targets kept as edges.
+DISTINCT_LINKS_BASE_SQL = (
+    MULTIGRAPH_BASE_SQL.replace(
+        "parsed AS (SELECT line_id, title, links FROM titled WHERE title IS NOT NULL)",
+        "parsed AS (SELECT line_id, coalesce(title, '') AS title, list_filter(links, lambda x, i: list_position(links, x) = i) AS links FROM titled)",
+    ).replace("edges AS (SELECT line_id, pos, src, dst FROM all_links WHERE dst <> '')", "edges AS (SELECT line_id, pos, src, dst FROM all_links)")
+)
+
 PAGERANK_SQL = multigraph_pagerank_sql()
 
 INIT_RANKS_SQL = MULTIGRAPH_BASE_SQL + "SELECT title, 1 / (SELECT count(*) FROM vertices) AS rank FROM vertices"
@@ -71,6 +83,32 @@ SELECT v.title, coalesce(m.mass, 0) AS mass FROM vertices v LEFT JOIN m ON m.dst
 
 RANK_STEP_SQL = multigraph_pagerank_sql(1)
 
+PAGERANK_DISTINCT_LINKS_SQL = pagerank_rounds_sql(base=DISTINCT_LINKS_BASE_SQL) + f" SELECT title, rank FROM r{ITERATIONS}"
+
+SORT_RANKING_SQL = pagerank_rounds_sql() + f"""
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 9) DESC, title) AS INTEGER) AS position, title, rank
+FROM r{ITERATIONS} ORDER BY round(rank, 9) DESC, title LIMIT 100"""
+
+RANK_HISTORY_SQL = pagerank_rounds_sql() + " " + " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS iteration, title, rank FROM r{i}" for i in range(ITERATIONS + 1)
+)
+
+RANK_MASS_PER_ROUND_SQL = pagerank_rounds_sql() + " " + " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS iteration, sum(rank) AS total_rank,"
+    f" coalesce(sum(rank) FILTER (WHERE title NOT IN (SELECT src FROM edges)), 0) AS dangling_rank FROM r{i}"
+    for i in range(ITERATIONS + 1)
+)
+
+RANK_CHANGE_PER_ROUND_SQL = pagerank_rounds_sql() + " " + " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS iteration, sum(abs(a.rank - b.rank)) AS l1_change, max(abs(a.rank - b.rank)) AS max_change"
+    f" FROM r{i} a JOIN r{i - 1} b ON a.title = b.title"
+    for i in range(1, ITERATIONS + 1)
+)
+
+ATTACH_RANKS_SQL = pagerank_rounds_sql(1) + """
+SELECT r.title, r.rank, coalesce((SELECT list_sort(list(e.dst)) FROM edges e WHERE e.src = r.title), []) AS outlinks
+FROM r1 r"""
+
 
 # ---------------------------------------------------------------- queries
 
