@@ -33,12 +33,19 @@ def ranks_for_mode(spark: SparkSession, folder: str, mode: str, iterations: int
 
 # PageRank in DuckDB, rounds unrolled as CTEs r0 .. rk over the views ``vertices``
 # and ``edges`` of a base statement.
-def pagerank_rounds_sql(iterations: int = ITERATIONS, alpha: float = ALPHA, base: str = MULTIGRAPH_BASE_SQL) -> str:
+_DEGREE_WEIGHTS_SQL = (
+    " d AS (SELECT src, count(*) AS deg FROM edges GROUP BY src),"
+    " w AS (SELECT e.src, e.dst, count(*) / any_value(d.deg) AS weight FROM edges e JOIN d ON d.src = e.src GROUP BY e.src, e.dst),"
+)
+
+
+def pagerank_rounds_sql(
+    iterations: int = ITERATIONS, alpha: float = ALPHA, base: str = MULTIGRAPH_BASE_SQL, weights: str = _DEGREE_WEIGHTS_SQL
+) -> str:
     parts = [
         base,
         ", n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM vertices),",
-        " d AS (SELECT src, count(*) AS deg FROM edges GROUP BY src),",
-        " w AS (SELECT e.src, e.dst, count(*) / any_value(d.deg) AS weight FROM edges e JOIN d ON d.src = e.src GROUP BY e.src, e.dst),",
+        weights,
         " r0 AS (SELECT title, 1 / n AS rank FROM vertices, n)",
     ]
     for i in range(1, iterations + 1):
@@ -83,6 +90,26 @@ SELECT v.title, coalesce(m.mass, 0) AS mass FROM vertices v LEFT JOIN m ON m.dst
 
 RANK_STEP_SQL = multigraph_pagerank_sql(1)
 
+# Per-record rules: slice titles (character offsets), links where '.' stops
+# only at line feeds, tabs and empty targets kept, each line sharing its
+# title's whole rank over its own links.
+_START = "(CASE WHEN p > 0 THEN p + 6 ELSE 6 END)"
+_END = "(CASE WHEN q > 0 THEN len - q - 7 ELSE len - 1 END)"
+PER_RECORD_BASE_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, coalesce(value, '') AS v FROM wiki_lines),
+t AS (SELECT line_id, v, strpos(v, '<title>') AS p, strpos(reverse(v), '>eltit/<') AS q, length(v) AS len FROM lines),
+parsed AS (SELECT line_id,
+  CASE WHEN {_END} > {_START} THEN substr(v, {_START} + 1, {_END} - {_START}) ELSE '' END AS title,
+  coalesce(regexp_extract_all(v, '\\[\\[([^\\n]*?)\\]\\]', 1), []) AS links FROM t),
+edges AS (SELECT line_id, title AS src, unnest(links) AS dst, CAST(1 AS DOUBLE) / len(links) AS share FROM parsed),
+vertices AS (SELECT title FROM parsed UNION SELECT dst FROM edges)
+"""
+_SHARE_WEIGHTS_SQL = " w AS (SELECT src, dst, sum(share) AS weight FROM edges GROUP BY src, dst),"
+
+PAGERANK_PER_RECORD_SQL = pagerank_rounds_sql(ITERATIONS - 1, ALPHA, PER_RECORD_BASE_SQL, _SHARE_WEIGHTS_SQL) + (
+    f" SELECT title, rank FROM r{ITERATIONS - 1}"
+)
+
 PAGERANK_DISTINCT_LINKS_SQL = pagerank_rounds_sql(base=DISTINCT_LINKS_BASE_SQL) + f" SELECT title, rank FROM r{ITERATIONS}"
 
 SORT_RANKING_SQL = pagerank_rounds_sql() + f"""

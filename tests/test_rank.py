@@ -117,6 +117,7 @@ def test_bad_parameters(spark):
         (RQ.sum_contributions_query, RQ.SUM_CONTRIBUTIONS_SQL),
         (RQ.rank_step_query, RQ.RANK_STEP_SQL),
         (RQ.pagerank_distinct_links_query, RQ.PAGERANK_DISTINCT_LINKS_SQL),
+        (RQ.pagerank_per_record_query, RQ.PAGERANK_PER_RECORD_SQL),
         (RQ.sort_ranking_query, RQ.SORT_RANKING_SQL),
         (RQ.rank_history_query, RQ.RANK_HISTORY_SQL),
         (RQ.rank_mass_per_round_query, RQ.RANK_MASS_PER_ROUND_SQL),
