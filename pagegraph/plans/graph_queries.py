@@ -29,7 +29,7 @@ def parsed_pages(spark: SparkSession, folder: str, mode: str = MULTIGRAPH) -> Da
     return P.parse_pages(page_lines(spark, folder), mode)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
 TITLE_RE_SQL = "'<title" + _ANY + "*?>(" + _ANY + "*?)</title>'"

@@ -43,7 +43,7 @@ def _quarantine_requests(spark: SparkSession, requests: DataFrame) -> str:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _VALID = """CASE WHEN op IS NULL OR op NOT IN ('upload', 'download', 'delete', 'ls', 'stats') THEN 'bad_op'
      WHEN op IN ('upload', 'download', 'delete') AND (name IS NULL OR name = '') THEN 'missing_name'

@@ -29,7 +29,7 @@ def ranks_for_mode(spark: SparkSession, folder: str, mode: str, iterations: int
     return R.pagerank_on_graph(graph, R.updates_for(mode, iterations), alpha)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 # PageRank in DuckDB, rounds unrolled as CTEs r0 .. rk over the views ``vertices``
 # and ``edges`` of a base statement.
