@@ -246,3 +246,16 @@ def rank_change_per_round(graph: LinkGraph, iterations: int = 10, alpha: float =
 def attach_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(title, rank, outlinks)``: structure joined with rank on title (inner)."""
     return adjacency.join(ranks, "title", "inner").select("title", "rank", "outlinks")
+
+
+def sort_ranking(ranks: DataFrame) -> DataFrame:
+    """Total order of a ranking: rank descending, then title ascending by code point.
+
+    A global sort: Spark range-partitions on the key, so no task holds all rows.
+    """
+    return ranks.orderBy(F.col("rank").desc(), F.col("title").asc())
+
+
+def write_rank_history(history: DataFrame, path: str) -> None:
+    """Write ``(iteration, title, rank)`` rounds as Parquet, one folder per iteration."""
+    history.write.mode("errorifexists").partitionBy("iteration").parquet(path)

@@ -195,7 +195,7 @@ def rank_history_query(spark: SparkSession, folder: str) -> DataFrame:
     from pagegraph.session import new_run_dir
 
     out = new_run_dir(spark, "rank-history")
-    R.rank_history(multigraph(spark, folder), ITERATIONS, ALPHA).write.partitionBy("iteration").parquet(out)
+    R.write_rank_history(R.rank_history(multigraph(spark, folder), ITERATIONS, ALPHA), out)
     back = spark.read.parquet(out)
     return back.select(F.col("iteration").cast("int").alias("iteration"), "title", "rank")
 

@@ -135,3 +135,8 @@ def test_mass_per_round_law(spark, sf001):
     assert rows[0].total_rank == pytest.approx(1.0, abs=1e-12)
     for prev, cur in zip(rows, rows[1:]):
         assert cur.total_rank == pytest.approx(0.15 + 0.85 * (prev.total_rank - prev.dangling_rank), rel=1e-9)
+
+
+def test_sort_ranking_total_order(spark):
+    ranks = spark.createDataFrame([("b", 0.5), ("a", 0.5), ("é", 0.1), ("z", 0.7)], "title string, rank double")
+    assert [r.title for r in R.sort_ranking(ranks).collect()] == ["z", "a", "b", "é"]
