@@ -140,3 +140,21 @@ def test_mass_per_round_law(spark, sf001):
 def test_sort_ranking_total_order(spark):
     ranks = spark.createDataFrame([("b", 0.5), ("a", 0.5), ("é", 0.1), ("z", 0.7)], "title string, rank double")
     assert [r.title for r in R.sort_ranking(ranks).collect()] == ["z", "a", "b", "é"]
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (RQ.pagerank_query, RQ.PAGERANK_SQL),
+        (RQ.pagerank_distinct_links_query, RQ.PAGERANK_DISTINCT_LINKS_SQL),
+        (RQ.pagerank_per_record_query, RQ.PAGERANK_PER_RECORD_SQL),
+    ],
+    ids=["multigraph", "distinct_links", "per_record"],
+)
+def test_modes_on_odd_rows(spark, query, sql):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    assert_same(query(spark, folder), duck(folder), sql, rel=1e-9)
