@@ -1,0 +1,101 @@
+"""Find credentials in texts: by their known forms, and by how random they look.
+
+Matches are spans of code points, found inside Spark's own string functions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Known forms by kind: the pattern, and where a match also needs a long enough value, that value's group and least length.
+FORMS = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 0),
+    "hex": (r"[0-9a-f]{24,}", 0, 0),
+}
+#: Strings that may be random, and the window over which their entropy is taken.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+WINDOW = 20
+#: Character classes in order of choice: the form of a string of that class, and the bits a character from which it looks random.
+CLASSES = [("^[0-9]+$", 3.25), ("^([0-9a-f]+|[0-9A-F]+)$", 3.0), ("(?=.*[0-9])(?=.*[A-Za-z])", 3.7)]
+#: Harmless strings that look random: UUIDs, digests named as such, runs of the alphabet, documented examples.
+ALLOWED = [
+    "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    "(?i)^(md5|sha[0-9]+)[-_]",
+    "(?i)abcdefghij|0123456789",
+    "EXAMPLE",
+]
+_MARK, _OTHER = "\x01", "\x02"
+_SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+
+
+def _spans(text: Column, kind: str, rank: int, pattern: str, accept) -> Column:
+    """Spans of a pattern's matches that ``accept`` holds for: marks are put around all matches, and the text cut there."""
+    parts = F.split(F.regexp_replace(text, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK)
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("matched"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+
+    def step(state: Column, part: Column) -> Column:
+        end = state.at + F.length(part)
+        span = F.struct(state.at.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
+        spans = F.when(state.matched & accept(part), F.concat(state.spans, F.array(span))).otherwise(state.spans)
+        return F.struct(end.alias("at"), (~state.matched).alias("matched"), spans.alias("spans"))
+
+    return F.aggregate(parts, start, step, lambda state: state.spans)
+
+
+def highest_entropy(text: Column, window: int = WINDOW) -> Column:
+    """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row.
+
+    Moving on by one character changes two counts, so each step adjusts the sum of
+    ``n * log2(n)`` over the characters' counts instead of taking it anew.
+    """
+    weight = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(0.0)
+    state = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window) * 99).alias("low"))
+
+    def step(s: Column, at: Column) -> Column:
+        inside = F.substring(text, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
+        new, old = F.substring(text, at, F.lit(1)), F.substring(text, at - window, F.lit(1))
+        count = lambda part, c: F.length(part) - F.length(F.replace(part, c, F.lit("")))
+        left = F.when(at > window, weight(count(inside, old)) - weight(count(inside, old) - 1)).otherwise(0.0)
+        n = count(inside, new) - F.when((at > window) & (old == new), 1).otherwise(0)
+        total = s["sum"] - left + weight(n + 1) - weight(n)
+        return F.struct(total.alias("sum"), F.when(at >= window, F.least(s.low, total)).otherwise(s.low).alias("low"))
+
+    places = F.sequence(F.lit(1), F.length(text))
+    return F.aggregate(places, state, step, lambda s: F.log2(F.lit(float(window))) - s.low / window)
+
+
+def _looks_random(part: Column, allowed: Sequence[str]) -> Column:
+    least = F.lit(99.0)
+    for form, bits in reversed(CLASSES):
+        least = F.when(part.rlike(form), bits).otherwise(least)
+    harmless = F.lit(False)
+    for pattern in allowed:
+        harmless |= part.rlike(pattern)
+    return F.when((least > 9) | harmless, False).otherwise(highest_entropy(part) >= least)
+
+
+def find_secrets(docs: DataFrame, text_col: str = "text", allowed: Sequence[str] = tuple(ALLOWED)) -> DataFrame:
+    """Add ``secrets``: every found span as ``start``, ``rank``, ``kind`` and ``end`` (exclusive), in order.
+
+    Kinds are those of ``FORMS``, which are always reported, and ``entropy`` for strings
+    that look random for their class of characters, lie in no other span and match none
+    of the ``allowed`` patterns.  Null and empty texts have no spans.  Rows may repeat;
+    all columns are kept, and one named ``secrets`` is replaced.
+    """
+    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _MARK, _OTHER)
+    known = []
+    for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items()):
+        long_enough = (lambda part, p=pattern, g=group, n=least: F.length(F.regexp_extract(part, p, g)) >= n) if group else (lambda part: F.lit(True))
+        known.append(_spans(text, kind, rank, pattern, long_enough))
+    docs = docs.withColumns({"_known": F.concat(*known), "_random": _spans(text, "entropy", len(FORMS), CANDIDATE, lambda part: _looks_random(part, allowed))})
+    new = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k.start <= r.start) & (k.end >= r.end)))
+    return docs.withColumn("secrets", F.array_sort(F.concat("_known", new))).drop("_known", "_random")
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
