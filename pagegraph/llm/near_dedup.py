@@ -135,23 +135,30 @@ def _across_components(crowded: DataFrame, rare: DataFrame, labels: DataFrame, p
     A linked pair either shares a rare shingle, and is found by it, or has at most its
     reach in common: the smaller document must then reach far enough for a partner of
     its own size, and the larger one for a partner of the smaller one's size.  Joining
-    on narrow ranges of size beside the bucket leaves out the pairs that fail this.
+    on narrow ranges of size beside the bucket leaves out the pairs that fail this, and
+    only the lowest of a pair's common buckets yields it.
     """
     now = crowded.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = now.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
     now = now.join(several, "key", "left_semi").withColumn("most", F.floor(F.col("reach") * (100 + percent) / percent) - F.col("size"))
+    now = now.join(now.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     other = lambda rows, *columns: rows.select(*columns, *(F.col(c).alias("other" if c == "node" else f"other_{c}") for c in ("node", "size", "reach", "component")))
     step = lambda size: F.floor(F.log(size) * 100).cast("int")
-    small = now.where("most >= size").withColumn("step", step(F.col("size")))
+    small = now.where("most >= size").withColumns({"step": step(F.col("size")), "other_keys": F.col("keys")})
     least = F.greatest(F.lit(1), F.floor(F.col("size") * percent / 100))
     large = now.where(F.col("most") >= least).withColumn("step", F.explode(F.sequence(step(least), step(F.least("size", "most")))))
-    alike = large.join(other(small, "key", "step"), ["key", "step"]).where(F.col("size") >= F.col("other_size"))
+    alike = large.join(other(small, "key", "step", "other_keys"), ["key", "step"]).where(
+        (F.col("component") != F.col("other_component"))
+        & (F.col("size") >= F.col("other_size"))
+        & (F.least("reach", "other_reach") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent)
+        & (F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key"))
+    )
 
     nodes = now.select("node", "size", (F.col("size") - F.col("alone")).alias("reach"), "component").distinct()
     shared = rare.where("owners > 1").join(nodes, "node")
     sharing = shared.join(other(shared, "shingle"), "shingle").where("node < other")
     columns = ["node", "size", "reach", "other", "other_size", "other_reach"]
-    return _candidates(alike.where("component != other_component").select(columns), percent).union(
+    return _candidates(alike.select(columns), percent).union(
         _candidates(sharing.where("component != other_component").select(columns), percent)
     ).distinct()
 

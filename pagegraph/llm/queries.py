@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegraph.llm import decontaminate, language, line_dedup, near_dedup, packing, quality, secrets, toxicity
+from pagegraph.llm import decontaminate, language, line_dedup, near_dedup, packing, quality, repeats, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +39,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document recurs word for word, and a digest of what is left."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
+    return kept.select("doc_id", "n_bytes", removed, F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether the weighed rules keep it."""
     judged = quality.judge(_table(spark, folder, "documents"), columns=["doc_id"])
@@ -67,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: how many of each known form, and where all of them lie."""
-    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-    known = secrets.span_list(F.filter("secrets", lambda s: s.kind != "entropy"))
-    return found.select("doc_id", *map(of_kind, secrets.FORMS), F.sha2(known, 256).alias("base_sha256"), secrets.span_list(F.col("secrets")).alias("spans"))
+    known = secret_scan.span_list(F.filter("secrets", lambda s: s.kind != "entropy"))
+    return found.select("doc_id", *map(of_kind, secret_scan.FORMS), F.sha2(known, 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"))
