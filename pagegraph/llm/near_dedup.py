@@ -143,7 +143,7 @@ def _across_components(crowded: DataFrame, rare: DataFrame, labels: DataFrame, p
     now = now.join(several, "key", "left_semi").withColumn("most", F.floor(F.col("reach") * (100 + percent) / percent) - F.col("size"))
     now = now.join(now.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     other = lambda rows, *columns: rows.select(*columns, *(F.col(c).alias("other" if c == "node" else f"other_{c}") for c in ("node", "size", "reach", "component")))
-    step = lambda size: F.floor(F.log(size) * 100).cast("int")
+    step = lambda size: F.floor(F.log(size) * 20).cast("int")
     small = now.where("most >= size").withColumns({"step": step(F.col("size")), "other_keys": F.col("keys")})
     least = F.greatest(F.lit(1), F.floor(F.col("size") * percent / 100))
     large = now.where(F.col("most") >= least).withColumn("step", F.explode(F.sequence(step(least), step(F.least("size", "most")))))

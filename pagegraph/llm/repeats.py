@@ -68,7 +68,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def recurring(stretches: list[bytes], length: int) -> list[np.ndarray]:
-    """For each stretch, where passages begin that also begin elsewhere in these stretches."""
+    """For each stretch, where passages that also begin elsewhere in these stretches begin: rows of first place and number."""
     text = np.frombuffer(b"".join(s + bytes([_END]) for s in stretches), np.uint8)
     sizes = np.array([len(s) + 1 for s in stretches])
     firsts = np.cumsum(sizes) - sizes
@@ -81,7 +81,8 @@ def recurring(stretches: list[bytes], length: int) -> list[np.ndarray]:
     same = np.array([raw[i : i + length] == raw[j : j + length] for i, j in zip(places, places[1:])], bool)
     again = np.zeros(len(text), bool)
     again[order[:-1][same]] = again[order[1:][same]] = True
-    return [np.flatnonzero(again[a : a + n]) for a, n in zip(firsts.tolist(), sizes.tolist())]
+    edges = [np.flatnonzero(np.diff(again[a : a + n].astype(np.int8), prepend=0)).reshape(-1, 2) for a, n in zip(firsts.tolist(), sizes.tolist())]
+    return [np.stack([e[:, 0], e[:, 1] - e[:, 0]], axis=1) for e in edges]
 
 
 def _stretches(chunk: Chunk, length: int) -> tuple[np.ndarray, ...]:
@@ -150,7 +151,7 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
-    """Begins (``at``) of recurring passages, from the suffix arrays of whole groups."""
+    """Runs of recurring passages (their first place ``at`` and number ``n``), from the suffix arrays of whole groups."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, bytes]] = []
@@ -160,7 +161,8 @@ def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
             found = recurring([r[2] for r in rows], length)
             counts = [len(f) for f in found]
             columns = [np.repeat(np.array([r[k] for r in rows], np.int64), counts) for k in (0, 1)]
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(found).astype(np.int64))], names=["low", "digest", "at"])
+            columns += np.concatenate(found).astype(np.int64).T.copy().tolist()
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["low", "digest", "at", "n"])
 
         for batch in batches:
             for low, digest, part in zip(*(batch.column(c).to_pylist() for c in ("low", "digest", "bytes"))):
@@ -173,7 +175,7 @@ def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
             yield flush()
 
     grouped = stretches.select("low", "digest", "bytes").repartition("low").sortWithinPartitions("low")
-    return grouped.mapInArrow(search, "low long, digest long, at long")
+    return grouped.mapInArrow(search, "low long, digest long, at long, n long")
 
 
 def _counted_passages(stretches: DataFrame, length: int) -> DataFrame:
@@ -188,9 +190,9 @@ def _counted_passages(stretches: DataFrame, length: int) -> DataFrame:
                 same = [pa.array(np.full(len(passages), x, np.int64)) for x in (low, digest)]
                 yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(passages))), pa.array(passages)], names=["low", "digest", "at", "passage"])
 
-    passages = stretches.mapInArrow(split, "low long, digest long, at long, passage long")
+    passages = stretches.repartition("digest", "n").mapInArrow(split, "low long, digest long, at long, passage long")
     again = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1")
-    return passages.join(again, "passage", "left_semi").select("low", "digest", "at")
+    return passages.join(again, "passage", "left_semi").select("low", "digest", "at", F.lit(1).cast("long").alias("n"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     found = _sorted_groups(parts.where("not crowded"), length).union(_counted_passages(parts.where("crowded"), length))
 
     once = kinds.where("times = 1").select("low", "digest", "place.*")
-    single = found.join(once, ["low", "digest"]).select("row", (F.col("begin") + F.col("at")).alias("begin"), F.lit(1).cast("long").alias("n"))
+    single = found.join(once, ["low", "digest"]).select("row", (F.col("begin") + F.col("at")).alias("begin"), "n")
     several = stretches.join(kinds.where("times > 1").select("low", "digest", "n"), ["low", "digest", "n"]).select("row", "begin", "n")
     runs = single.union(several).groupBy("row").agg(F.collect_list(F.struct("begin", "n")).alias("runs"))
 
