@@ -1,37 +1 @@
-"""Scalar column expressions used by the operators."""
-
-from pagegraph.functions.markup import (
-    LINK_PATTERN,
-    TITLE_PATTERN,
-    link_base,
-    links,
-    per_record_links,
-    regex_title,
-    slice_title,
-    strip_tabs,
-)
-from pagegraph.functions.names import (
-    NAMED_OPS,
-    VALID_OPS,
-    byte_length,
-    name_from_path,
-    request_verdict,
-    top_folder,
-)
-
-__all__ = [
-    "LINK_PATTERN",
-    "TITLE_PATTERN",
-    "NAMED_OPS",
-    "VALID_OPS",
-    "byte_length",
-    "link_base",
-    "links",
-    "name_from_path",
-    "per_record_links",
-    "regex_title",
-    "request_verdict",
-    "slice_title",
-    "strip_tabs",
-    "top_folder",
-]
+"""Column expressions shared by operators and queries."""

@@ -18,11 +18,12 @@ def _col(c: Column | str) -> Column:
 def name_from_path(path: Column | str) -> Column:
     """Last path segment after the final '/', with %XX escapes decoded as UTF-8.
 
-    A '+' stays a '+' (only percent escapes are decoded).  A segment holding a
-    malformed escape is kept as it is.
+    A '+' stays a '+' (only percent escapes are decoded), and so does a '%' that
+    begins no escape.  A segment whose escapes are no UTF-8 is kept as it is.
     """
     seg = F.substring_index(_col(path), "/", -1)
-    decoded = F.try_url_decode(F.replace(seg, F.lit("+"), F.lit("%2B")))
+    escaped = F.regexp_replace(F.replace(seg, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.try_url_decode(escaped)
     return F.coalesce(decoded, seg)
 
 

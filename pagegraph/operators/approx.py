@@ -51,6 +51,6 @@ def object_size_quantiles(pool: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.
 def daily_distinct_names(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, an estimate of the distinct names requested."""
     named = requests.where(F.col("name").isNotNull())
-    return named.groupBy(F.to_date("ts").alias("day")).agg(
+    return named.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")).agg(
         F.approx_count_distinct("name", rsd).cast("bigint").alias("names_est")
     )

@@ -221,7 +221,7 @@ def replay_requests(pool: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_counts_by_name(requests: DataFrame) -> DataFrame:
     """Per name: downloads, uploads, deletes and the latest time of any of them."""
-    r = distinct_requests(requests).where(
+    r = distinct_requests(requests.select("req_id", "ts", "op", "name")).where(
         F.col("name").isNotNull() & F.col("op").isin("download", "upload", "delete")
     )
     return r.groupBy("name").agg(
@@ -233,11 +233,13 @@ def request_counts_by_name(requests: DataFrame) -> DataFrame:
 
 
 def backend_load_by_hour(requests: DataFrame) -> DataFrame:
-    """Per backend and hour: requests and bytes uploaded (op exactly 'upload')."""
-    r = distinct_requests(requests)
-    return r.groupBy("backend", F.date_trunc("hour", "ts").alias("hour")).agg(
+    """Per backend and UTC hour: requests and bytes uploaded (op exactly 'upload')."""
+    r = distinct_requests(requests.select("req_id", "ts", "op", "backend", byte_length("content").alias("bytes")))
+    micros = F.unix_micros("ts")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return r.groupBy("backend", hour.alias("hour")).agg(
         F.count("*").cast("bigint").alias("requests"),
-        F.coalesce(F.sum(F.when(F.col("op") == "upload", byte_length("content"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("op") == "upload", F.col("bytes"))), F.lit(0))
         .cast("bigint")
         .alias("uploaded_bytes"),
     )

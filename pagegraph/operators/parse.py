@@ -60,19 +60,18 @@ def parse_pages(
     ``multigraph`` drops untitled lines; ``distinct_links`` keeps them under
     ``''`` and de-duplicates each line's links; ``per_record`` keeps every line.
     When an ``Observation`` is given, it receives ``untitled_lines``, the number
-    of delivered rows the mode drops or re-titles, counted during the same pass.
+    of lines the mode drops or re-titles, each counted once, during the same pass.
     """
     check_mode(mode)
     if mode == PER_RECORD:
         out = lines.select("line_id", slice_title("value").alias("title"), per_record_links("value").alias("links"))
         return out.distinct()
 
-    projected = lines.select("line_id", regex_title("value").alias("title"), links("value").alias("links"))
+    projected = lines.select("line_id", regex_title("value").alias("title"), links("value").alias("links")).distinct()
     if observation is not None:
         projected = projected.observe(
             observation, F.count(F.when(F.col("title").isNull(), 1)).alias("untitled_lines")
         )
-    projected = projected.distinct()
     if mode == MULTIGRAPH:
         return projected.where(F.col("title").isNotNull())
     return projected.select(

@@ -50,11 +50,9 @@ class LinkGraph:
     partitions: int
 
 
-def check_params(iterations: int, alpha: float) -> None:
+def check_alpha(alpha: float) -> None:
     if not 0.0 <= alpha <= 1.0:
         raise ValueError(f"alpha must lie in [0, 1], got {alpha}")
-    if iterations < 0:
-        raise ValueError(f"iterations must be >= 0, got {iterations}")
 
 
 def transitions_from_edges(edges: DataFrame, mode: str = MULTIGRAPH) -> DataFrame:
@@ -88,7 +86,9 @@ def assemble_graph(
     ``vertices`` needs a ``title`` column; ``dangling`` is derived from the transitions.
     """
     parts = partitions or default_partitions(spark)
-    trans = write_bucketed(transitions.select("src", "dst", "weight"), "src", parts, "transitions")
+    # Dealt by source first, each task writes one bucket instead of a file for every bucket.
+    by_source = transitions.select("src", "dst", "weight").repartition(parts, "src")
+    trans = write_bucketed(by_source, "src", parts, "transitions")
     sources = trans.select(F.col("src").alias("title")).distinct().withColumn("has_out", F.lit(True))
     flagged = vertices.select("title").join(sources, "title", "left").select(
         "title", F.col("has_out").isNull().alias("dangling")
@@ -152,7 +152,7 @@ def rank_rounds(
 
     ``start`` replaces the uniform start; it must hold one row per vertex.
     """
-    check_params(iterations, alpha)
+    check_alpha(alpha)
     ranks = start if start is not None else init_ranks(graph.vertices, graph.n)
     yield 0, ranks
     for i in range(1, iterations + 1):
@@ -187,7 +187,7 @@ def pagerank(
     ``iterations`` always counts updates; pass ``updates_for(mode, k)`` to
     reproduce a variant's own reading of its argument.
     """
-    check_params(iterations, alpha)
+    check_alpha(alpha)
     graph = build_graph(spark, parsed, mode, partitions)
     return pagerank_on_graph(graph, iterations, alpha)
 

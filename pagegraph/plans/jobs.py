@@ -4,7 +4,7 @@ Output layout of a ranking run under ``output``:
 
 * ``parse/``      graph state at the uniform start (``title<TAB>{json}``)
 * ``rank-<i>/``   graph state after round i
-* ``sort/``       the ranking in rank order, one file
+* ``sort/``       the ranking in rank order, over part files in that order
 * ``quarantine/`` lines or requests set aside, when the job has any
 
 Command line::
@@ -14,7 +14,7 @@ Command line::
     python -m pagegraph.plans.jobs per_record <input> <output> <alpha> <iterations>
     python -m pagegraph.plans.jobs resume <state-folder> <output> <done-rounds> <iterations> <alpha>
 
-``<input>`` is a Parquet page-line table, or a text dump when it ends in ``.txt``.
+``<input>`` is a Parquet page-line table, or with ``--text`` anywhere a text dump.
 """
 
 from __future__ import annotations
@@ -68,20 +68,20 @@ def multigraph_job(
 
     Returns the final ``(title, rank)``.
     """
-    R.check_params(iterations, alpha)
+    R.check_alpha(alpha)
     graph, adjacency = initial_state(spark, lines, partitions)
     ranks = None
     for i, ranks in R.rank_rounds(graph, iterations, alpha):
         S.write_graph_state(R.attach_ranks(adjacency, ranks), _state_folder(output, i), graph.partitions)
-    S.write_ranking_tsv(ranks, f"{output}/sort", single_file=True)
+    S.write_ranking_tsv(ranks, f"{output}/sort")
     return ranks
 
 
 def distinct_links_job(spark: SparkSession, lines: DataFrame, output: str, iterations: int = 10, alpha: float = 0.15) -> DataFrame:
     """Distinct-links ranking job: ``(title,rank)`` lines, rank descending."""
-    R.check_params(iterations, alpha)
+    R.check_alpha(alpha)
     ranks = R.pagerank(spark, P.parse_pages(lines, DISTINCT_LINKS), iterations, alpha, DISTINCT_LINKS)
-    S.write_ranking_tuples(ranks, f"{output}/sort", single_file=True)
+    S.write_ranking_tuples(ranks, f"{output}/sort")
     return ranks
 
 
@@ -91,9 +91,9 @@ def per_record_job(spark: SparkSession, lines: DataFrame, output: str, alpha: fl
     Writes ``('title', rank)`` lines, rank descending.
     """
     updates = R.updates_for(PER_RECORD, iterations)
-    R.check_params(updates, alpha)
+    R.check_alpha(alpha)
     ranks = R.pagerank(spark, P.parse_pages(lines, PER_RECORD), updates, alpha, PER_RECORD)
-    S.write_ranking_python_tuples(ranks, f"{output}/sort", single_file=True)
+    S.write_ranking_python_tuples(ranks, f"{output}/sort")
     return ranks
 
 
@@ -117,7 +117,7 @@ def resume_from_state(
     Invalid lines go to ``output/quarantine``; rounds ``done_rounds + 1`` to
     ``iterations`` are written as state folders, then the ranking.
     """
-    R.check_params(iterations, alpha)
+    R.check_alpha(alpha)
     valid, invalid = S.parse_state_lines(state_lines)
     invalid.write.parquet(f"{output}/quarantine")
     parts = partitions or default_partitions(spark)
@@ -129,7 +129,7 @@ def resume_from_state(
     for i, ranks in R.rank_rounds(graph, max(0, iterations - done_rounds), alpha, start=start):
         if i > 0:
             S.write_graph_state(R.attach_ranks(structure, ranks), _state_folder(output, done_rounds + i), parts)
-    S.write_ranking_tsv(ranks, f"{output}/sort", single_file=True)
+    S.write_ranking_tsv(ranks, f"{output}/sort")
     return ranks
 
 
@@ -175,7 +175,7 @@ def state_report(state_lines: DataFrame) -> DataFrame:
     tab = F.instr(F.col("value"), "\t")
     parsed = good.select(
         F.substring(F.col("value"), 1, tab - 1).alias("title"),
-        F.from_json(F.substring(F.col("value"), tab + 1, 1 << 30), S.STATE_JSON_SCHEMA).alias("j"),
+        F.from_json(F.substr(F.col("value"), tab + 1), S.STATE_JSON_SCHEMA).alias("j"),
     ).select("title", F.col("j.pageRank").alias("rank"), F.col("j.outlinks").alias("outlinks"))
     titles = parsed.select(F.col("title").alias("t")).distinct()
     targets = parsed.select(F.explode("outlinks").alias("t"))
@@ -206,6 +206,8 @@ def state_report(state_lines: DataFrame) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
+    fmt = "text" if "--text" in argv else "parquet"
+    argv = [a for a in argv if a != "--text"]
     if len(argv) < 3:
         print(__doc__)
         return 2
@@ -217,7 +219,6 @@ def main(argv: list[str]) -> int:
         done, k, alpha = int(rest[0]), int(rest[1]), float(rest[2])
         resume_from_state(spark, lines, output, done, k, alpha)
         return 0
-    fmt = "text" if source.endswith(".txt") else "parquet"
     lines = open_page_lines(spark, source, fmt)
     if kind == MULTIGRAPH:
         k, alpha = int(rest[0]), float(rest[1])

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from pagegraph.operators import objects as O
 from pagegraph.operators import replay as RP
-from pagegraph.session import new_run_dir
-from pagegraph.sources.tables import FILE_LISTING_SCHEMA, OBJECTS_SCHEMA, REQUESTS_SCHEMA, read_table
+from pagegraph.session import new_run_dir, path_exists
+from pagegraph.sources.tables import FILE_LISTING_SCHEMA, OBJECTS_SCHEMA, REQUESTS_SCHEMA, read_table, table_path
 
 
 def pool(spark: SparkSession, folder: str) -> DataFrame:
+    """The object pool; a missing table is an empty pool."""
+    if not path_exists(spark, table_path(folder, "drive_objects")):
+        return spark.createDataFrame([], OBJECTS_SCHEMA).select("name", "content")
     return read_table(spark, folder, "drive_objects", OBJECTS_SCHEMA).select("name", "content")
 
 

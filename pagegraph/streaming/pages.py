@@ -24,11 +24,11 @@ from pagegraph.streaming.sinks import VersionedTable, run_to_end, snapshot_sink,
 
 
 def page_line_stream(spark: SparkSession, folder: str, pattern: str = "wiki_lines*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Page lines of the Parquet files in ``folder`` whose names match ``pattern``, as a stream."""
-    reader = spark.readStream.schema(PAGE_LINES_SCHEMA).option("pathGlobFilter", pattern)
+    """Page lines of the tables in ``folder`` whose names match ``pattern``, each a file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(PAGE_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _parsed(stream: DataFrame) -> DataFrame:

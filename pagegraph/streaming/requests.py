@@ -22,10 +22,11 @@ STATE_SCHEMA = "name string, content binary, present boolean, ts timestamp, req_
 
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "drive_requests*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", pattern)
+    """Requests of the tables in ``folder`` whose names match ``pattern``, each a file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(REQUESTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def initial_state(pool: DataFrame) -> DataFrame:
@@ -44,12 +45,10 @@ def _key(prefix: str = "") -> F.Column:
     return F.struct(ts.isNotNull().alias("known"), ts, rid)
 
 
-def apply_changes(state: DataFrame, batch: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def apply_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of requests into the state by last-writer-wins on ``(ts, req_id)``.
 
-    Only names touched by the batch are compared; the rest of the state is
-    kept by an anti join that broadcasts the batch's names when their number,
-    checked first, is below ``broadcast_limit``.
+    Only names touched by the batch are compared; an anti join keeps the rest of the state.
     """
     latest = (
         mutations(batch)
@@ -63,12 +62,7 @@ def apply_changes(state: DataFrame, batch: DataFrame, broadcast_limit: int = 1_0
             F.col("c.req_id").alias("req_id"),
         )
     )
-    n_touched = latest.count()
-    if n_touched == 0:
-        return state
     touched = latest.select("name")
-    if n_touched <= broadcast_limit:
-        touched = F.broadcast(touched)
     untouched = state.join(touched, "name", "left_anti")
     candidates = state.join(touched, "name", "left_semi").unionByName(latest)
     winners = candidates.groupBy("name").agg(
@@ -86,7 +80,8 @@ def apply_requests(
 ):
     """Apply the request stream to the pool as an upsert-and-delete merge.
 
-    Each batch writes a new state version; invalid requests go to
+    The starting pool is the first version, so it is there even if no request
+    arrives.  Each batch writes a new one; invalid requests go to
     ``quarantine/batch_id=<n>``; with ``usage_table`` the pool's totals are
     published after each batch.
     """
@@ -95,9 +90,13 @@ def apply_requests(
     bad = VersionedTable(spark, quarantine)
     usage = VersionedTable(spark, usage_table) if usage_table else None
 
+    if versions.latest() is None:
+        versions.write(initial_state(pool), -1)
+        if usage is not None:
+            usage.write(pool_usage(versions.latest()), -1)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = versions.latest(before=batch_id)
-        state = initial_state(pool) if before is None else before.drop("batch_id")
+        state = versions.latest(before=batch_id).drop("batch_id")
         bad.write(invalid_requests(batch), batch_id)
         after = apply_changes(state, batch)
         versions.write(after, batch_id)

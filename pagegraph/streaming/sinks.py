@@ -100,13 +100,8 @@ def run_to_end(writer, checkpoint: str):
     return query
 
 
-def drop_batch_column(df: DataFrame) -> DataFrame:
-    return df.drop("batch_id") if "batch_id" in df.columns else df
-
-
 __all__ = [
     "VersionedTable",
-    "drop_batch_column",
     "latest_version",
     "merge_by_keys",
     "run_to_end",

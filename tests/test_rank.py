@@ -101,11 +101,9 @@ def test_empty_graph_is_an_error(spark):
         ranks_of(spark, ["no title here", ""], MULTIGRAPH, 3)
 
 
-def test_bad_parameters(spark):
+def test_bad_parameters():
     with pytest.raises(ValueError):
-        ranks_of(spark, CLEAN, MULTIGRAPH, -1)
-    with pytest.raises(ValueError):
-        R.check_params(3, 1.5)
+        R.check_alpha(1.5)
 
 
 @pytest.mark.parametrize(
