@@ -13,6 +13,7 @@ recur exactly where neighbours in that order have ``length`` bytes in common.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,10 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     turn = np.minimum.accumulate(np.where(rises != 0, np.arange(n), n - 1)[::-1])[::-1]
     smaller = rises[turn] > 0
     raw = text.tobytes()
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: raw[i : i + depth]), np.int64)
+    equal: dict[bytes, list[int]] = defaultdict(list)
+    for i in np.flatnonzero(smaller).tolist():
+        equal[raw[i : i + depth]].append(i)
+    direct = np.array([i for begin in sorted(equal) for i in equal[begin]], np.int64)
     cuts = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
 
@@ -216,10 +220,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     parts = write_table_once(_cut_out(texts.select("row", "text"), various, length), "parts")
     found = _sorted_groups(parts.where("not crowded"), length).union(_counted_passages(parts.where("crowded"), length))
 
+    # All runs of one stretch stay in one row; a stretch's own length bounds their number.
+    found = found.groupBy("low", "digest").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     once = kinds.where("times = 1").select("low", "digest", "place.*")
-    single = found.join(once, ["low", "digest"]).select("row", (F.col("begin") + F.col("at")).alias("begin"), "n")
-    several = stretches.join(kinds.where("times > 1").select("low", "digest", "n"), ["low", "digest", "n"]).select("row", "begin", "n")
-    runs = single.union(several).groupBy("row").agg(F.collect_list(F.struct("begin", "n")).alias("runs"))
+    moved = F.transform("found", lambda r: F.struct((F.col("begin") + r["at"]).alias("begin"), r["n"].alias("n")))
+    single = found.join(once, ["low", "digest"]).select("row", moved.alias("runs"))
+    several = stretches.join(kinds.where("times > 1").select("low", "digest", "n"), ["low", "digest", "n"]).select("row", F.array(F.struct("begin", "n")).alias("runs"))
+    runs = single.union(several).groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
