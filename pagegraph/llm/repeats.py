@@ -26,7 +26,7 @@ from pagegraph.session import write_table_once
 
 #: Bytes whose hashes group passages.
 GRAM = 16
-#: Bytes sorted at a time, and the distinct stretches from which a group is counted passage by passage instead.
+#: Bytes sorted at a time, and the distinct stretches from which a group's passages are counted instead.
 BLOCK, CROWD = 1 << 18, 1000
 #: Stands between stretches; no UTF-8 text holds it.
 _END = 255
@@ -182,21 +182,59 @@ def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(search, "low long, digest long, at long, n long")
 
 
+def _pieces(low: int, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Cut a stretch's passages into short runs: first place, hash of the bytes that all of a run's passages hold,
+    hash of all its bytes, number of passages; and the hash of every passage.
+
+    A run ends where the distance from a passage to the first ``low`` hash in it passes a
+    multiple of a fixed step, so equal passages lie in runs with equal shared bytes.
+    """
+    sums, inverse = prefix_sums(data, _VALUE), powers(len(data) + 1)[1]
+    digest = lambda begin, end: mix((sums[end] - sums[begin]) * inverse[begin]).view(np.int64)
+    step, begins = round(length**0.5), np.arange(len(data) - length + 1)
+    grams = np.arange(len(data) - GRAM + 1)
+    anchors = np.flatnonzero(digest(grams, grams + GRAM) == low)
+    anchor = anchors[np.searchsorted(anchors, begins)]
+    part = (anchor - begins) // step
+    new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(part) != 0)))
+    counts = np.diff(np.append(new, len(begins)))
+    shared = anchor[new] - part[new] * step
+    return new, digest(shared, shared + length - step + 1), digest(new, new + counts + length - 1), counts, digest(begins, begins + length)
+
+
 def _counted_passages(stretches: DataFrame, length: int) -> DataFrame:
-    """The same for groups with very many stretches: every passage's hash is counted, which no single task has to do."""
+    """The same for groups with very many stretches, by counting hashes, which no single task has to do.
+
+    Short runs of passages are counted first.  One whose shared bytes are found nowhere
+    else has no recurring passage; one that is found again as a whole has no other.  Only
+    the passages of the remaining runs are counted one by one.
+    """
+    names = ["low", "digest", "at", "shared", "whole", "passages"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, digest, part in zip(*(batch.column(c).to_pylist() for c in ("low", "digest", "bytes"))):
-                data = np.frombuffer(part, np.uint8)
-                sums, inverse = prefix_sums(data, _VALUE), powers(len(data) + 1)[1]
-                passages = mix((sums[length:] - sums[:-length]) * inverse[: len(sums) - length]).view(np.int64)
-                same = [pa.array(np.full(len(passages), x, np.int64)) for x in (low, digest)]
-                yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(passages))), pa.array(passages)], names=["low", "digest", "at", "passage"])
-
-    passages = stretches.repartition("digest", "n").mapInArrow(split, "low long, digest long, at long, passage long")
-    again = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1")
-    return passages.join(again, "passage", "left_semi").select("low", "digest", "at", F.lit(1).cast("long").alias("n"))
+            for k in range(0, len(batch), 500):
+                rows = list(zip(*(batch.column(c).slice(k, 500).to_pylist() for c in ("low", "digest", "bytes"))))
+                found = [_pieces(low, np.frombuffer(part, np.uint8), length) for low, _, part in rows]
+                same = [np.repeat(np.array([r[c] for r in rows], np.int64), [len(f[0]) for f in found]) for c in (0, 1)]
+                at, shared, whole, counts, passages = (np.concatenate(c) for c in zip(*found))
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), passages)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, at, shared, whole)), lists], names=names)
+
+    def again(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1").select(column)
+
+    schema = "low long, digest long, at long, shared long, whole long, passages array<long>"
+    runs = write_table_once(stretches.repartition("digest", "n").mapInArrow(split, schema), "runs")
+    runs = write_table_once(runs.join(again(runs, "shared"), "shared", "left_semi"), "shared")
+    copied = again(runs, "whole")
+    whole = runs.join(copied, "whole", "left_semi").select("low", "digest", "at", F.size("passages").cast("long").alias("n"))
+
+    # One copy of each whole run stands for all when the other runs look for their passages.
+    rest = runs.join(copied, "whole", "left_anti").unionByName(runs.join(copied, "whole", "left_semi").dropDuplicates(["whole"]))
+    passages = rest.select("low", "digest", "at", F.posexplode("passages").alias("k", "passage"))
+    single = passages.join(again(passages, "passage"), "passage", "left_semi")
+    return whole.union(single.select("low", "digest", F.col("at") + F.col("k"), F.lit(1).cast("long")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
