@@ -13,7 +13,6 @@ recur exactly where neighbours in that order have ``length`` bytes in common.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,12 @@ _END = 255
 _VALUE = np.random.default_rng(53).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def _digests(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of a byte array, equal for equal bytes."""
+    sums = prefix_sums(text, _VALUE)
+    return mix((sums[ends] - sums[begins]) * powers(len(text) + 1)[1][begins])
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Begins of all suffixes of a byte array, sorted by their first ``depth`` bytes."""
     n = len(text)
@@ -41,10 +46,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     turn = np.minimum.accumulate(np.where(rises != 0, np.arange(n), n - 1)[::-1])[::-1]
     smaller = rises[turn] > 0
     raw = text.tobytes()
-    equal: dict[bytes, list[int]] = defaultdict(list)
-    for i in np.flatnonzero(smaller).tolist():
-        equal[raw[i : i + depth]].append(i)
-    direct = np.array([i for begin in sorted(equal) for i in equal[begin]], np.int64)
+    places = np.flatnonzero(smaller)
+    _, one, kind = np.unique(_digests(text, places, np.minimum(places + depth, n)), return_index=True, return_inverse=True)
+    begins = [raw[i : i + depth] for i in places[one].tolist()]
+    rank = np.empty(len(begins), np.int64)
+    rank[sorted(range(len(begins)), key=begins.__getitem__)] = np.arange(len(begins))
+    direct = places[np.argsort(rank[kind], kind="stable")]
     cuts = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
 
@@ -81,8 +88,8 @@ def recurring(stretches: list[bytes], length: int) -> list[np.ndarray]:
         whole[first : first + max(0, size - length)] = True
     order = suffix_order(text, length)
     order = order[whole[order]]
-    raw, places = text.tobytes(), order.tolist()
-    same = np.array([raw[i : i + length] == raw[j : j + length] for i, j in zip(places, places[1:])], bool)
+    begins = _digests(text, order, order + length)
+    same = begins[1:] == begins[:-1]
     again = np.zeros(len(text), bool)
     again[order[:-1][same]] = again[order[1:][same]] = True
     edges = [np.flatnonzero(np.diff(again[a : a + n].astype(np.int8), prepend=0)).reshape(-1, 2) for a, n in zip(firsts.tolist(), sizes.tolist())]
