@@ -184,18 +184,30 @@ def with_verdict(requests: DataFrame) -> DataFrame:
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """Requests that are not valid, with their verdict (for a quarantine table)."""
-    return with_verdict(distinct_requests(requests)).where(F.col("verdict") != "valid")
+    return with_verdict(requests).where(F.col("verdict") != "valid").distinct()
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     return with_verdict(distinct_requests(requests)).where(F.col("verdict") == "valid").drop("verdict")
 
 
+def logged_mutations(requests: DataFrame) -> DataFrame:
+    """Valid uploads and deletes as logged: ``(req_id, ts, name, is_upload, content)``, retries included.
+
+    Enough where only the last change of a name counts: no contents are shuffled to remove repeats.
+    """
+    valid = with_verdict(requests).where((F.col("verdict") == "valid") & F.col("op").isin("upload", "delete"))
+    return valid.select("req_id", "ts", "name", (F.col("op") == "upload").alias("is_upload"), "content")
+
+
 def mutations(requests: DataFrame) -> DataFrame:
-    """Valid uploads and deletes: ``(req_id, ts, name, is_upload, content)``."""
-    return valid_requests(requests).where(F.col("op").isin("upload", "delete")).select(
-        "req_id", "ts", "name", (F.col("op") == "upload").alias("is_upload"), "content"
-    )
+    """Valid uploads and deletes, one row per request: ``(req_id, ts, name, is_upload, content)``."""
+    return logged_mutations(requests).distinct()
+
+
+def sized_mutations(requests: DataFrame) -> DataFrame:
+    """The same with each content's ``size`` in its place, taken before repeats are removed."""
+    return logged_mutations(requests).select("req_id", "ts", "name", "is_upload", byte_length("content").alias("size")).distinct()
 
 
 def order_key() -> Column:
@@ -210,7 +222,7 @@ def replay_requests(pool: DataFrame, requests: DataFrame) -> DataFrame:
     content (creating the object), a delete removes it.
     """
     last = (
-        mutations(requests)
+        logged_mutations(requests)
         .groupBy("name")
         .agg(F.max_by(F.struct("is_upload", "content"), order_key()).alias("last"))
     )

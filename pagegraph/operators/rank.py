@@ -21,6 +21,8 @@ as one bucketed by ``title``, all with the same bucket count.  The join of the
 transitions with the ranks and the join of the summed mass with the vertex set
 are therefore bucket-aligned and need no exchange: a round shuffles only the
 partially aggregated contributions, once, and never moves the edge table.
+A source with very many targets would fill one bucket, so the transitions of such
+hubs are a second table, spread by target, that meets the hubs' few ranks by broadcast.
 Writing each round to the shared work folder also cuts the lineage and lets a
 job survive the loss of executors.
 """
@@ -37,7 +39,10 @@ from pyspark.sql import functions as F
 from pagegraph import MULTIGRAPH, PER_RECORD
 from pagegraph.operators.graph import build_edges, vertex_roles
 from pagegraph.operators.parse import check_mode
-from pagegraph.session import default_partitions, write_bucketed
+from pagegraph.session import default_partitions, write_bucketed, write_table_once
+
+#: A source with more than this share of all transitions is a hub; there are fewer than 1 / share of them.
+HUB_SHARE = 0.001
 
 
 @dataclass
@@ -45,7 +50,9 @@ class LinkGraph:
     """The graph as the rank loop sees it."""
 
     vertices: DataFrame  # (title, dangling), partitioned by title
-    transitions: DataFrame  # (src, dst, weight), partitioned by src
+    transitions: DataFrame  # (src, dst, weight) of all sources but hubs, partitioned by src
+    hub_transitions: DataFrame  # the same of hubs, partitioned by dst
+    hubs: DataFrame  # (title), fewer than 1 / HUB_SHARE rows
     n: int  # number of vertices
     partitions: int
 
@@ -86,10 +93,14 @@ def assemble_graph(
     ``vertices`` needs a ``title`` column; ``dangling`` is derived from the transitions.
     """
     parts = partitions or default_partitions(spark)
-    # Dealt by source first, each task writes one bucket instead of a file for every bucket.
-    by_source = transitions.select("src", "dst", "weight").repartition(parts, "src")
-    trans = write_bucketed(by_source, "src", parts, "transitions")
-    sources = trans.select(F.col("src").alias("title")).distinct().withColumn("has_out", F.lit(True))
+    every = write_table_once(transitions.select("src", "dst", "weight"), "all_transitions")
+    degrees = every.groupBy("src").agg(F.count("*").alias("n"))
+    hubs = write_table_once(degrees.where(F.col("n") > every.count() * HUB_SHARE).select(F.col("src").alias("title")), "hubs")
+    of_hub = F.broadcast(hubs.withColumnRenamed("title", "src"))
+    # Dealt by the key first, each task writes one bucket instead of a file for every bucket.
+    trans = write_bucketed(every.join(of_hub, "src", "left_anti").repartition(parts, "src"), "src", parts, "transitions")
+    from_hubs = write_bucketed(every.join(of_hub, "src", "left_semi").repartition(parts, "dst"), "dst", parts, "hub_transitions")
+    sources = trans.select(F.col("src").alias("title")).distinct().union(hubs).withColumn("has_out", F.lit(True))
     flagged = vertices.select("title").join(sources, "title", "left").select(
         "title", F.col("has_out").isNull().alias("dangling")
     )
@@ -97,7 +108,7 @@ def assemble_graph(
     n = verts.count()
     if n == 0:
         raise ValueError("the graph has no vertices")
-    return LinkGraph(verts, trans, n, parts)
+    return LinkGraph(verts, trans, from_hubs, hubs, n, parts)
 
 
 def build_graph(
@@ -131,6 +142,12 @@ def scatter_contributions(transitions: DataFrame, ranks: DataFrame) -> DataFrame
     )
 
 
+def graph_contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """``(dst, mass)`` over all transitions of a graph, those of hubs included."""
+    of_hubs = ranks.join(F.broadcast(graph.hubs), "title", "left_semi")
+    return scatter_contributions(graph.transitions, ranks).union(scatter_contributions(graph.hub_transitions, F.broadcast(of_hubs)))
+
+
 def sum_contributions(vertices: DataFrame, contribs: DataFrame) -> DataFrame:
     """``(title, mass)``: incoming mass per vertex, 0 without inlinks; other targets are dropped."""
     mass = contribs.groupBy("dst").agg(F.sum("mass").alias("mass"))
@@ -139,10 +156,10 @@ def sum_contributions(vertices: DataFrame, contribs: DataFrame) -> DataFrame:
     )
 
 
-def rank_step(vertices: DataFrame, transitions: DataFrame, ranks: DataFrame, alpha: float, n: int) -> DataFrame:
+def rank_step(graph: LinkGraph, ranks: DataFrame, alpha: float) -> DataFrame:
     """One update: ``alpha/N + (1 - alpha) * incoming mass`` for every vertex."""
-    summed = sum_contributions(vertices, scatter_contributions(transitions, ranks))
-    return summed.select("title", (F.lit(alpha / n) + F.lit(1.0 - alpha) * F.col("mass")).alias("rank"))
+    summed = sum_contributions(graph.vertices.select("title"), graph_contributions(graph, ranks))
+    return summed.select("title", (F.lit(alpha / graph.n) + F.lit(1.0 - alpha) * F.col("mass")).alias("rank"))
 
 
 def rank_rounds(
@@ -156,7 +173,7 @@ def rank_rounds(
     ranks = start if start is not None else init_ranks(graph.vertices, graph.n)
     yield 0, ranks
     for i in range(1, iterations + 1):
-        step = rank_step(graph.vertices.select("title"), graph.transitions, ranks, alpha, graph.n)
+        step = rank_step(graph, ranks, alpha)
         ranks = write_bucketed(step, "title", graph.partitions, "ranks")
         yield i, ranks
 

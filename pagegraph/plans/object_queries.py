@@ -223,7 +223,7 @@ def request_validation_query(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict per distinct request; invalid ones also go to a quarantine table."""
     requests = request_log(spark, folder)
     _quarantine_requests(spark, requests)
-    return O.with_verdict(O.distinct_requests(requests)).select("req_id", "op", "name", "verdict")
+    return O.with_verdict(requests).select("req_id", "op", "name", "verdict").distinct()
 
 
 def request_counts_by_name_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +236,7 @@ def backend_load_by_hour_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_objects_query(spark: SparkSession, folder: str) -> DataFrame:
     """The pool after upserting the log's valid uploads (last one per name wins)."""
-    uploads = O.mutations(request_log(spark, folder)).where("is_upload").select(
+    uploads = O.logged_mutations(request_log(spark, folder)).where("is_upload").select(
         "name", "content", O.order_key().alias("seq")
     )
     return _saved_pool(spark, O.upsert_objects(pool(spark, folder), uploads), "pool-after-upserts")

@@ -173,13 +173,13 @@ def scatter_contributions_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_contributions_query(spark: SparkSession, folder: str) -> DataFrame:
     g = multigraph(spark, folder)
-    contribs = R.scatter_contributions(g.transitions, R.init_ranks(g.vertices, g.n))
+    contribs = R.graph_contributions(g, R.init_ranks(g.vertices, g.n))
     return R.sum_contributions(g.vertices.select("title"), contribs)
 
 
 def rank_step_query(spark: SparkSession, folder: str) -> DataFrame:
     g = multigraph(spark, folder)
-    return R.rank_step(g.vertices.select("title"), g.transitions, R.init_ranks(g.vertices, g.n), ALPHA, g.n)
+    return R.rank_step(g, R.init_ranks(g.vertices, g.n), ALPHA)
 
 
 def attach_ranks_query(spark: SparkSession, folder: str) -> DataFrame:

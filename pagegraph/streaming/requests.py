@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph.functions.names import byte_length
-from pagegraph.operators.objects import invalid_requests, mutations
+from pagegraph.operators.objects import invalid_requests, logged_mutations
 from pagegraph.sources.tables import REQUESTS_SCHEMA
 from pagegraph.streaming.sinks import VersionedTable, run_to_end, upsert_sink
 
@@ -51,7 +51,7 @@ def apply_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
     Only names touched by the batch are compared; an anti join keeps the rest of the state.
     """
     latest = (
-        mutations(batch)
+        logged_mutations(batch)
         .groupBy("name")
         .agg(F.max_by(F.struct("content", "is_upload", "ts", "req_id"), F.struct("ts", "req_id")).alias("c"))
         .select(
@@ -82,7 +82,7 @@ def apply_requests(
 
     The starting pool is the first version, so it is there even if no request
     arrives.  Each batch writes a new one; invalid requests go to
-    ``quarantine/batch_id=<n>``; with ``usage_table`` the pool's totals are
+    ``quarantine/batch_id=<n>``, once even if delivered again later; with ``usage_table`` the pool's totals are
     published after each batch.
     """
     spark = stream.sparkSession
@@ -97,7 +97,8 @@ def apply_requests(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state = versions.latest(before=batch_id).drop("batch_id")
-        bad.write(invalid_requests(batch), batch_id)
+        invalid, earlier = invalid_requests(batch), bad.all(before=batch_id)
+        bad.write(invalid if earlier is None else invalid.join(earlier, "req_id", "left_anti").select(invalid.columns), batch_id)
         after = apply_changes(state, batch)
         versions.write(after, batch_id)
         if usage is not None:

@@ -54,6 +54,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.folder(ids[-1]))
 
+    def all(self, before: int) -> DataFrame | None:
+        """The rows of every committed version older than ``before``, for tables whose batches add rows."""
+        folders = [self.folder(i) for i in self.committed_ids() if i < before]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.folder(batch_id))
 

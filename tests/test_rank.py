@@ -156,3 +156,16 @@ def test_modes_on_odd_rows(spark, query, sql):
 
     folder = os.path.join(data_root(), "odd")
     assert_same(query(spark, folder), duck(folder), sql, rel=1e-9)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.02, 1.0])
+def test_hub_sources_add_up_with_the_others(spark, monkeypatch, share):
+    links = "".join(f"[[T{k}]]" for k in range(60))
+    lines = [f"<page><title>Hub</title><text>{links}</text></page>"]
+    lines += [f"<page><title>T{k}</title><text>[[Hub]]</text></page>" for k in range(30)]
+    monkeypatch.setattr(R, "HUB_SHARE", share)
+    ranks = ranks_of(spark, lines, "multigraph", 2)
+    hub = leaf = 1 / 61
+    for _ in range(2):
+        hub, leaf = 0.15 / 61 + 0.85 * 30 * leaf, 0.15 / 61 + 0.85 * hub / 60
+    assert ranks == pytest.approx({"Hub": hub} | {f"T{k}": leaf for k in range(60)})

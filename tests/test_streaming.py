@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pagegraph.operators import objects as O
 from pagegraph.plans import graph_queries as GQ
 from pagegraph.plans import object_queries as OQ
 from pagegraph.plans import rank_queries as RQ
@@ -89,6 +90,8 @@ def test_request_streams_restart(spark, sf001, landing, scratch_dir):
     got = {r.name: bytes(r.content) for r in SR.pool_of(latest_version(spark, f"{out}/state", SR.STATE_SCHEMA)).collect()}
     want = {r.name: bytes(r.content) for r in OQ.replay_request_log_query(spark, sf001).collect()}
     assert got == want
+    bad = [r.req_id for r in spark.read.parquet(f"{out}/quarantine").select("req_id").collect()]
+    assert sorted(bad) == sorted(r.req_id for r in O.invalid_requests(OQ.request_log(spark, sf001)).select("req_id").collect())
     usage = latest_version(spark, f"{out}/usage", "num_objects bigint, num_bytes bigint").first()
     assert (usage.num_objects, usage.num_bytes) == (len(want), sum(len(v) for v in want.values()))
     counts = latest_version(spark, f"{out}/counts", "window_start timestamp, op string, requests bigint")
