@@ -8,7 +8,7 @@ sets makes a link.
 
 How large groups are handled:
 
-* Documents with equal shingle sets are one class, compared through its smallest id.
+* Rows with equal shingle sets are one class, compared through one of its rows, its node.
 * Within a band's bucket, members are first compared with one member, the hub: the one
   that has most in common with the others, as an original has with its copies.
 * Members that are still in different components are then compared with each other,
@@ -65,7 +65,7 @@ def _band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
-    """``node``, ``n_shingles``, ``set_id`` (digest of the shingle set) and band ``keys`` of ``node``, ``text`` rows."""
+    """``doc``, ``node`` and ``text`` of each row, with ``n_shingles``, ``set_id`` (digest of the shingle set) and band ``keys``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,11 +75,12 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, band_siz
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     keys.append(_band_keys(circulant_signature(shingles, bands * band_size), bands) if len(shingles) else np.zeros(0, np.int64))
-                nodes = batch.column("node").slice(chunk.first, chunk.last - chunk.first)
+                own = [batch.column(c).slice(chunk.first, chunk.last - chunk.first) for c in ("doc", "node", "text")]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], names=["node", "n_shingles", "set_id", "keys"])
+                found = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
+                yield pa.RecordBatch.from_arrays([*own, *found], names=["doc", "node", "text", "n_shingles", "set_id", "keys"])
 
-    return docs.mapInArrow(sign, "node long, n_shingles long, set_id binary, keys array<long>")
+    return docs.mapInArrow(sign, "doc long, node long, text string, n_shingles long, set_id binary, keys array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -174,16 +175,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     id link with nothing and are kept, with a null component.  Columns other than the
     two named are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.monotonically_increasing_id().alias("node"), F.col(text_col).alias("text"))
     signed = write_table_once(signatures(texts, shingle_words), "signatures")
-    known = signed.where("node is not null")
-    classes = known.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("node"))
-    copies = known.join(classes.withColumnRenamed("node", "first"), "set_id").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    known = signed.where("doc is not null")
+    classes = known.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc", "node")).alias("first"))
+    copies = known.join(classes, "set_id").where("doc != first.doc").select(F.col("doc").alias("a"), F.col("first.doc").alias("b"))
 
-    rows = known.join(classes, ["set_id", "node"], "left_semi").select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("size")).distinct()
+    rows = known.join(classes.select("first.node"), "node", "left_semi").select(F.explode(F.array_distinct("keys")).alias("key"), "node", F.col("n_shingles").alias("size"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = write_table_once(rows.join(shared, "key").withColumn("reach", F.col("size")), "buckets")
-    own = write_table_once(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "texts")
+    own = write_table_once(signed.select("node", "text").join(buckets.select("node").distinct(), "node", "left_semi"), "texts")
 
     crowded = buckets.where("members > 2").drop("members", "reach")
     rare = write_table_once(_rare_shingles(own.join(crowded.select("node").distinct(), "node", "left_semi"), shingle_words), "rare")
@@ -196,8 +197,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     rest = _across_components(crowded, rare, connected_components(links), percent).join(tested, ["a", "b"], "left_anti")
     links = links.union(_verified(write_table_once(rest, "pairs"), own, shingle_words, percent))
-    labels = connected_components(links.union(copies))
-    found = signed.join(labels, "node", "left").select(F.col("node").alias(id_col), "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    for end in "ab":
+        links = links.join(signed.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}")), end)
+    links = links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).where("a != b")
+    labels = connected_components(links.union(copies)).withColumnRenamed("node", "doc")
+    found = signed.join(labels, "doc", "left").select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
