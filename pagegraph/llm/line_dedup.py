@@ -14,13 +14,13 @@ from pagegraph.session import write_table_once
 
 #: Binary logarithm of a sketch's registers, and its relative error.
 SKETCH_BITS, SKETCH_ERROR = 10, 0.04
-#: A line of fewer words recurs by chance and is never boilerplate.
-_FOUR_WORDS = r"\S\s+\S+\s+\S+\s+\S"
+#: Any character but white space, also that of other scripts.
+_NOT_BLANK = r"(?U)\S"
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
     lines = docs.select(F.col(id_col).alias("doc"), F.col(site_col).cast("string").alias("site"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-    return lines.where(F.col("line").rlike(_FOUR_WORDS)).select("doc", "site", "at", F.xxhash64(F.trim("line")).alias("line"))
+    return lines.where(F.col("line").rlike(_NOT_BLANK)).select("doc", "site", "at", F.xxhash64(F.trim("line")).alias("line"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -39,7 +39,7 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 5, id_col: str = "
 
     The first occurrence of such a line, by id and then position, stays, so no content
     is lost where whole documents were copied.  Lines end at a line feed; outer spaces
-    do not count; lines of fewer than four words always stay.  A null site is no site.
+    do not count; blank lines always stay.  A null site is no site.
     Null texts stay null.  Rows that repeat an id, null included, lose the same line
     numbers.  All columns are kept; a column named ``lines_removed`` is replaced.
     """
