@@ -10,15 +10,17 @@ _STEPS = 1 << 30
 
 
 def sample_per_label(docs: DataFrame, text_col: str, label_col: str, most: int) -> list[Row]:
-    """About ``most`` rows of each label, or all where there are fewer, as (text, label).
+    """About ``most`` different texts of each label, or all where there are fewer, as (text, label).
 
-    Rows are chosen by a hash of their text, so the same table gives the same sample
-    wherever it runs.  Never more than ``most`` plus six standard deviations.
+    Texts are chosen by their hash, so the same table gives the same sample wherever it
+    runs.  Copies count once and take no other text's place.  Never more than ``most``
+    plus six standard deviations.
     """
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    labelled = labelled.withColumn("place", F.xxhash64("text", F.lit(11)))
+    counts = {r.label: r["count"] for r in labelled.select("label", "place").distinct().groupBy("label").count().collect()}
     share = F.lit(0)
     for label, n in counts.items():
         share = F.when(F.col("label") == F.lit(label), int(min(1, most / n) * _STEPS)).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(_STEPS)) < share)
+    chosen = labelled.where(F.pmod("place", F.lit(_STEPS)) < share).select("text", "label").distinct()
     return sorted(chosen.collect(), key=lambda r: (str(r.label), r.text))
