@@ -19,12 +19,22 @@ FORMS = {
 #: Strings that may be random, and the window over which their entropy is taken.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 WINDOW = 20
+#: Strings without digits; words among them are told by their letter pairs.
+LETTERS = "^[A-Za-z+/_-]+$"
 #: Character classes in order of choice: the form of a string of that class, and the bits a character from which it looks random.
-CLASSES = [("^[0-9]+$", 3.25), ("^([0-9a-f]+|[0-9A-F]+)$", 3.0), ("(?=.*[0-9])(?=.*[A-Za-z])", 3.7)]
-#: Harmless strings that look random: UUIDs, digests named as such, runs of the alphabet, documented examples.
+#: Of random strings of 20 digits or 20 letters, 98 in 100 reach theirs.
+CLASSES = [("^[0-9]+$", 2.55), ("^([0-9a-f]+|[0-9A-F]+)$", 3.0), (LETTERS, 3.2), ("(?=.*[0-9])(?=.*[A-Za-z])", 3.7)]
+#: Letter pairs common in European languages: most of those in words, and a fifth of those in random letters.
+PAIRS = (
+    "th he in er an re nd on en at ou ed ha to or it is hi es ng ti ar te se st as le al ve co me de ne ic ro ri li io ea ra ce ll ch "
+    "ma om ur si ta la el ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na "
+    "ul ni ts mo ow pa im mi ai sh ir su id os iv ia am ci vi pl ig tu ev ry ab ei be ck sc au eu nt ht ft ue qu da do ag op ap"
+).split()
+#: Harmless strings that look random: UUIDs, digests named as such, times down to a second's fractions, runs of the alphabet, documented examples.
 ALLOWED = [
     "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     "(?i)^(md5|sha[0-9]+)[-_]",
+    "^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{6,9}$",
     "(?i)abcdefghij|0123456789",
     "EXAMPLE",
 ]
@@ -68,6 +78,12 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(places, state, step, lambda s: F.log2(F.lit(float(window))) - s.low / window)
 
 
+def _made_of_words(part: Column) -> Column:
+    """Whether a string without digits has common letter pairs for half of its pairs or more."""
+    count = lambda pairs: F.regexp_count(F.lower(part), F.lit(f"(?={pairs})"))
+    return part.rlike(LETTERS) & (count("|".join(PAIRS)) * 2 >= count("[a-z][a-z]"))
+
+
 def _looks_random(part: Column, allowed: Sequence[str]) -> Column:
     least = F.lit(99.0)
     for form, bits in reversed(CLASSES):
@@ -75,7 +91,7 @@ def _looks_random(part: Column, allowed: Sequence[str]) -> Column:
     harmless = F.lit(False)
     for pattern in allowed:
         harmless |= part.rlike(pattern)
-    return F.when((least > 9) | harmless, False).otherwise(highest_entropy(part) >= least)
+    return F.when((least > 9) | harmless | _made_of_words(part), False).otherwise(highest_entropy(part) >= least)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: Sequence[str] = tuple(ALLOWED)) -> DataFrame:
