@@ -1,8 +1,8 @@
 """Bring conversations of different layouts into one chat template, with a loss mask.
 
-Records are JSON objects.  The hash of a record's nested field paths is its layout's
-fingerprint, which selects a mapping to canonical turns; mappings are data, so a new
-layout needs no code.  Turns are written with control strings around them, and such
+Records are JSON objects.  The hash of those of a record's nested field paths that any
+mapping uses is its layout's fingerprint, which selects a mapping to canonical turns;
+other fields do not matter.  Mappings are data, so a new layout needs no code.  Turns are written with control strings around them, and such
 strings inside texts are escaped so that reading back restores every character.
 """
 
@@ -54,7 +54,17 @@ def fingerprint(paths: Iterable[str]) -> int:
     return zlib.crc32("\n".join(sorted(paths)).encode())
 
 
-_BY_FINGERPRINT = {fingerprint(paths): turns for paths, turns in LAYOUTS}
+_USED = {path for paths, _ in LAYOUTS for path in paths}
+_BY_FINGERPRINT: dict[int, list[tuple[str, tuple[str, ...]]] | None] = {fingerprint(paths): turns for paths, turns in LAYOUTS}
+
+
+def _mapping(paths: set[str]) -> list[tuple[str, tuple[str, ...]]] | None:
+    """The turns of the layout with most fields among those that a record has all fields of, or None."""
+    used = paths & _USED
+    key = fingerprint(used)
+    if key not in _BY_FINGERPRINT:
+        _, _BY_FINGERPRINT[key] = max(((len(fields), turns) for fields, turns in LAYOUTS if used.issuperset(fields)), key=lambda fit: fit[0], default=(0, None))
+    return _BY_FINGERPRINT[key]
 
 
 def _values(record: Any, path: str) -> list[Any]:
@@ -72,7 +82,7 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
         parsed = json.loads(record or "")
     except ValueError:
         return None
-    mapping = _BY_FINGERPRINT.get(fingerprint(field_paths(parsed)))
+    mapping = _mapping(field_paths(parsed))
     if mapping is None:
         return None
     turns = []
