@@ -21,26 +21,40 @@ from pagegraph.session import write_table_once
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 8), (0, 2, 3, 6, 7, 9), (0, 1, 2, 5, 7, 10))
 #: Binary logarithm of the bits of the filter that spares documents' seeds the join.
 FILTER_BITS = 25
-#: Words in a row that must agree, and how many of them at least.
+#: Words in a row that must agree, and how many of them at least; of items with fewer words, all must.
 STRETCH, AGREE = 13, 11
 
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _seeds(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each mask: seed hashes, the word each begins at, and its document in the chunk."""
+def _seeds(hashes: np.ndarray, bounds: np.ndarray, short: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each mask: 0, seed hashes, the word each begins at, and its document in the chunk.
+
+    Then the same for runs of each number of words in ``short``, with that number.
+    """
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    for number, mask in enumerate(MASKS, 1):
+    masks = [(number, 0, mask) for number, mask in enumerate(MASKS, 1)]
+    for number, length, mask in masks + [(len(MASKS) + n, n, tuple(range(n))) for n in short]:
         n = max(0, len(hashes) - mask[-1])
         total = np.full(n, number, np.uint64)
         for k, place in enumerate(mask):
             total += hashes[place : place + n] * _FACTORS[k]
         inside = np.flatnonzero(doc[:n] == doc[mask[-1] : mask[-1] + n])
-        yield mix(total[inside]), inside - bounds[doc[inside]], doc[inside]
+        yield length, mix(total[inside]), inside - bounds[doc[inside]], doc[inside]
+
 
+def _short_lengths(items: DataFrame) -> list[int]:
+    """Numbers of words, below those of any mask, that items have."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n")
+    return sorted(r.n for r in items.select(words).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect())
 
-def _seed_table(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``seed`` and ``at`` of the seeds of ``id``, ``text`` rows; with ``bits``, only of those in that filter."""
+
+def _seed_table(texts: DataFrame, short: list[int], bits: np.ndarray | None = None) -> DataFrame:
+    """``id``, ``seed`` and ``at`` of the seeds of ``id``, ``text`` rows; with ``bits``, only of those in that filter.
+
+    Runs of a ``short`` length are seeds of the items that consist of them, and of
+    documents where they first occur.
+    """
     shared = None if bits is None else texts.sparkSession.sparkContext.broadcast(bits)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,11 +62,14 @@ def _seed_table(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
             for chunk in chunks(batch.column("text")):
                 ids = batch.column("id").slice(chunk.first, chunk.last - chunk.first)
                 words = find_words(chunk)
-                for seed, at, doc in _seeds(words.hashes, words.bounds):
+                for length, seed, at, doc in _seeds(words.hashes, words.bounds, short):
                     if shared is not None:
                         slot = seed >> np.uint64(64 - FILTER_BITS)
                         hit = np.flatnonzero(shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)) & 1)
                         seed, at, doc = seed[hit], at[hit], doc[hit]
+                    if length and len(doc):
+                        some = np.diff(words.bounds)[doc] == length if shared is None else np.unique(np.stack([doc, seed.view(np.int64)]), axis=1, return_index=True)[1]
+                        seed, at, doc = seed[some], at[some], doc[some]
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(seed.view(np.int64)), pa.array(at.astype(np.int64))], names=["id", "seed", "at"])
 
     return texts.mapInArrow(seeds, "id long, seed long, at long")
@@ -68,24 +85,26 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
 
 
 def agreement(document: np.ndarray, passage: np.ndarray, shift: int) -> int:
-    """Most words that agree in ``STRETCH`` in a row, with the passage's first word beside the document's word ``shift``."""
+    """Most words that agree in ``STRETCH`` in a row, or in a shorter passage, with its first word beside the document's word ``shift``."""
+    stretch = min(STRETCH, len(passage))
     first, last = max(0, -shift), min(len(passage), len(document) - shift)
     same = np.cumsum(np.append(0, document[first + shift : last + shift] == passage[first:last]))
-    return int((same[STRETCH:] - same[:-STRETCH]).max()) if last - first >= STRETCH else 0
+    return int((same[stretch:] - same[:-stretch]).max()) if last - first >= stretch > 0 else 0
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs ``id_col``, ``item_col`` of documents and the benchmark items they hold a passage of, with ``n_agree``.
 
     A passage is held where, of 13 words in a row, 11 or more are the same at the same
-    distance; letter case does not count.  Null, empty and shorter texts and items, and
-    rows without an id, match nothing.  Rows that repeat an id are searched each, and
+    distance; an item of fewer words is held where all of it is.  Letter case does not
+    count.  Null and empty texts and items, and rows without an id, match nothing.  Rows that repeat an id are searched each, and
     reported once.  Columns other than those named are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null")
-    item_seeds = write_table_once(_seed_table(items).distinct(), "seeds")
-    hits = _seed_table(texts, _filter_of(item_seeds)).join(item_seeds.select(F.col("id").alias("item"), "seed", F.col("at").alias("item_at")), "seed")
+    short = _short_lengths(items)
+    item_seeds = write_table_once(_seed_table(items, short).distinct(), "seeds")
+    hits = _seed_table(texts, short, _filter_of(item_seeds)).join(item_seeds.select(F.col("id").alias("item"), "seed", F.col("at").alias("item_at")), "seed")
     hits = write_table_once(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
     beside = hits.join(items.select(F.col("id").alias("item"), F.col("text").alias("passage")), "item").join(texts, "id").select("id", "item", "shift", "text", "passage")
 
@@ -99,7 +118,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     both.append([h[a:b] for h, bounds in found for a, b in zip(bounds[:-1], bounds[1:])])
                 agree = [agreement(d, p, s) for d, p, s in zip(*both, part.column("shift").to_pylist())]
                 rows = pa.RecordBatch.from_arrays([part.column("id"), part.column("item"), pa.array(agree, pa.int64())], names=["id", "item", "agree"])
-                yield rows.filter(pa.array([n >= AGREE for n in agree], pa.bool_()))
+                yield rows.filter(pa.array([n >= (AGREE if len(p) >= STRETCH else max(1, len(p))) for n, (_, p) in zip(agree, zip(*both))], pa.bool_()))
 
     found = beside.mapInArrow(verify, "id long, item long, agree long").groupBy("id", "item").agg(F.max("agree").alias("n_agree"))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_agree")
