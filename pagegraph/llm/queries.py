@@ -1,16 +1,18 @@
 """The operators over whole tables: each takes (spark, folder) and returns its full result.
 
-``folder`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``.
+``folder`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegraph.llm import decontaminate, language, line_dedup, near_dedup, packing, quality, repeats, secret_scan, toxicity
+from pagegraph.llm import decontaminate, language, line_dedup, main_text, near_dedup, packing, quality, repeats, secret_scan, toxicity, vector_codes
+from pagegraph.session import write_table_once
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     known = secret_scan.span_list(F.filter("secrets", lambda s: s.kind != "entropy"))
     return found.select("doc_id", *map(of_kind, secret_scan.FORMS), F.sha2(known, 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code and error, its label's whole error, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"), group_col="label")
+    coded = write_table_once(coded, "codes")
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
