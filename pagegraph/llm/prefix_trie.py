@@ -49,9 +49,9 @@ def _nodes(turns: DataFrame) -> DataFrame:
     blocks = held.groupBy("block", begin.up_a.alias("from_a"), begin.up_b.alias("from_b"), end.a.alias("to_a"), end.b.alias("to_b"))
     blocks = write_table_once(blocks.agg(F.count("*").alias("n"), F.min("conv").alias("conv"), F.first("steps").alias("steps")), "blocks")
     origin = ["block", "from_a", "from_b"]
-    parted = blocks.groupBy(*origin).agg((F.count("*") > 1).alias("differ"))
-    rows = blocks.join(parted, origin).select("differ", "conv", "n", F.explode("steps").alias("s")).select("differ", "conv", "n", "s.*")
-    same = rows.where("not differ").select(*_ID, "up_a", "up_b", "conv", "n", "chars")
+    parted = write_table_once(blocks.groupBy(*origin).agg((F.count("*") > 1).alias("differ")).where("differ"), "parted")
+    rows = blocks.join(parted, origin, "left").select("differ", "conv", "n", F.explode("steps").alias("s")).select("differ", "conv", "n", "s.*")
+    same = rows.where("differ is null").select(*_ID, "up_a", "up_b", "conv", "n", "chars")
     refined = rows.where("differ").groupBy(*_ID, "up_a", "up_b").agg(F.min("conv").alias("conv"), F.sum("n").alias("n"), F.min("chars").alias("chars"))
     return same.unionByName(refined)
 
