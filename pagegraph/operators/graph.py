@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
-from pagegraph.functions.markup import link_base
+from pagegraph.functions.markup import link_base, links, regex_title
 from pagegraph.operators.parse import check_mode
+from pagegraph.session import write_table_once
 
 
 def build_edges(parsed: DataFrame, mode: str = MULTIGRAPH) -> DataFrame:
@@ -174,6 +175,23 @@ def top_by(df: DataFrame, value: str, k: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
 
 
+def hub_link_share(lines: DataFrame, hubs: int = 20) -> DataFrame:
+    """Per UTC load day: ``edges``, those that point to a hub, and their share.
+
+    Hubs are the ``hubs`` titles with most edges over all days, of equals the smaller
+    title.  The dump is parsed once, into counts per day and target; those give the hubs,
+    which are few, and then the shares.
+    """
+    day = F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("load_day")
+    parsed = lines.select("line_id", day, regex_title("value").alias("title"), links("value").alias("links")).where("title is not null").distinct()
+    targets = parsed.select("load_day", F.explode("links").alias("title")).where("title != ''")
+    counts = write_table_once(targets.groupBy("load_day", "title").agg(F.count("*").alias("edges")), "daily-links")
+    top = counts.groupBy("title").agg(F.sum("edges").alias("all")).orderBy(F.col("all").desc(), "title").limit(hubs).select("title", F.lit(True).alias("is_hub"))
+    daily = counts.join(F.broadcast(top), "title", "left").groupBy("load_day")
+    found = daily.agg(F.sum("edges").alias("edges"), F.coalesce(F.sum(F.when(F.col("is_hub"), F.col("edges"))), F.lit(0)).alias("hub_edges"))
+    return found.withColumn("hub_share", F.col("hub_edges") / F.col("edges"))
+
+
 def link_form_variants(roles: DataFrame, edges: DataFrame) -> DataFrame:
     """Targets that are not titles but whose canonical base is one.
 

@@ -33,13 +33,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph import MULTIGRAPH, PER_RECORD
 from pagegraph.operators.graph import build_edges, vertex_roles
-from pagegraph.operators.parse import check_mode
-from pagegraph.session import default_partitions, write_bucketed, write_table_once
+from pagegraph.operators.parse import check_mode, parse_pages
+from pagegraph.session import default_partitions, drop_work_tables, write_bucketed, write_table_once
 
 #: A source with more than this share of all transitions is a hub; there are fewer than 1 / share of them.
 HUB_SHARE = 0.001
@@ -56,6 +56,10 @@ class LinkGraph:
     n: int  # number of vertices
     partitions: int
 
+    def drop(self) -> None:
+        """Remove the graph's work tables, once no unwritten result reads them."""
+        drop_work_tables(self.vertices, self.transitions, self.hub_transitions, self.hubs)
+
 
 def check_alpha(alpha: float) -> None:
     if not 0.0 <= alpha <= 1.0:
@@ -105,6 +109,7 @@ def assemble_graph(
         "title", F.col("has_out").isNull().alias("dangling")
     )
     verts = write_bucketed(flagged, "title", parts, "vertices")
+    drop_work_tables(every)
     n = verts.count()
     if n == 0:
         raise ValueError("the graph has no vertices")
@@ -179,13 +184,38 @@ def rank_rounds(
 
 
 def pagerank_on_graph(graph: LinkGraph, iterations: int = 10, alpha: float = 0.15) -> DataFrame:
-    """Ranks after ``iterations`` rounds."""
-    ranks = None
+    """Ranks after ``iterations`` rounds; earlier rounds' tables are removed."""
+    before = None
     for _, ranks in rank_rounds(graph, iterations, alpha):
-        pass
+        drop_work_tables(before)
+        before = ranks
     return ranks
 
 
+def moving_per_round(graph: LinkGraph, alpha: float = 0.15, tolerance: float = 0.001) -> list[tuple[int, int]]:
+    """(round, vertices that moved in it) from round 1 to the first in which none moves.
+
+    A vertex moves if its rank changes by more than ``tolerance`` of what it was.  The
+    number of rounds is left to the data, and finite because ``alpha`` and ``tolerance``
+    are above 0.  Moves are counted while a round is written, against the round before,
+    which lies in the same buckets.
+    """
+    check_alpha(alpha)
+    if not (alpha > 0 and tolerance > 0):
+        raise ValueError("alpha and tolerance must be above 0, or ranks may never settle")
+    ranks, found = init_ranks(graph.vertices, graph.n), []
+    while not found or found[-1][1]:
+        seen = Observation()
+        both = rank_step(graph, ranks, alpha).join(ranks.withColumnRenamed("rank", "before"), "title")
+        moved = F.abs(F.col("rank") - F.col("before")) > F.col("before") * tolerance
+        now = write_bucketed(both.observe(seen, F.count_if(moved).alias("moving")).select("title", "rank"), "title", graph.partitions, "ranks")
+        drop_work_tables(ranks)
+        ranks = now
+        found.append((len(found) + 1, seen.get["moving"]))
+    drop_work_tables(ranks)
+    return found
+
+
 def updates_for(mode: str, iterations: int) -> int:
     """Rounds performed for an iteration argument: the per-record variant does max(1, k - 1)."""
     return max(1, iterations - 1) if mode == PER_RECORD else max(0, iterations)
@@ -206,7 +236,25 @@ def pagerank(
     """
     check_alpha(alpha)
     graph = build_graph(spark, parsed, mode, partitions)
-    return pagerank_on_graph(graph, iterations, alpha)
+    ranks = pagerank_on_graph(graph, iterations, alpha)
+    if iterations > 0:  # else the ranks are a view of the vertices
+        graph.drop()
+    return ranks
+
+
+def rank_shift(spark: SparkSession, old_lines: DataFrame, new_lines: DataFrame, iterations: int = 10, alpha: float = 0.15) -> DataFrame:
+    """``(title, old_rank, new_rank, growth)`` of every vertex of the new dump.
+
+    ``growth`` compares a page's rank with the mean rank of its dump, so that it does not
+    fall just because the dump grew.  It and ``old_rank`` are null for new vertices.  An
+    old dump without titled lines has no vertices.
+    """
+    new = pagerank(spark, parse_pages(new_lines), iterations, alpha)
+    parsed = parse_pages(old_lines)
+    old = new.limit(0) if parsed.isEmpty() else pagerank(spark, parsed, iterations, alpha)
+    grown = (F.col("new_rank") * new.count()) / (F.col("old_rank") * old.count())
+    both = new.withColumnRenamed("rank", "new_rank").join(old.withColumnRenamed("rank", "old_rank"), "title", "left")
+    return both.select("title", "old_rank", "new_rank", grown.alias("growth"))
 
 
 def rank_history(graph: LinkGraph, iterations: int = 10, alpha: float = 0.15) -> DataFrame:

@@ -13,6 +13,7 @@ Command line::
     python -m pagegraph.plans.jobs distinct_links <input> <output> <iterations> <alpha>
     python -m pagegraph.plans.jobs per_record <input> <output> <alpha> <iterations>
     python -m pagegraph.plans.jobs resume <state-folder> <output> <done-rounds> <iterations> <alpha>
+    python -m pagegraph.plans.jobs latest <input> <output>
 
 ``<input>`` is a Parquet page-line table, or with ``--text`` anywhere a text dump.
 """
@@ -29,6 +30,7 @@ from pagegraph.operators import graph as G
 from pagegraph.operators import parse as P
 from pagegraph.operators import rank as R
 from pagegraph.operators.ordering import with_positions
+from pagegraph.operators.revisions import latest_revisions
 from pagegraph.session import default_partitions, write_bucketed
 from pagegraph.sources import state_text as S
 from pagegraph.sources.pages import open_page_lines
@@ -161,6 +163,11 @@ def sort_state_to_ranking(spark: SparkSession, state_lines: DataFrame, output: s
     return ranked
 
 
+def latest_revision_dump(lines: DataFrame, output: str) -> None:
+    """Write each page's newest revision as a page dump, which the ranking jobs read like any other."""
+    latest_revisions(lines).select("line_id", "value", "loaded_at").write.parquet(output)
+
+
 def state_report(state_lines: DataFrame) -> DataFrame:
     """One-row profile of a written state before restarting from it.
 
@@ -230,6 +237,8 @@ def main(argv: list[str]) -> int:
         distinct_links_job(spark, lines, output, int(rest[0]), float(rest[1]))
     elif kind == PER_RECORD:
         per_record_job(spark, lines, output, float(rest[0]), int(rest[1]))
+    elif kind == "latest":
+        latest_revision_dump(lines, output)
     else:
         print(__doc__)
         return 2

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pagegraph.operators import objects as O
 from pagegraph.operators import replay as RP
+from pagegraph.operators.versions import object_versions
 from pagegraph.session import new_run_dir, path_exists
 from pagegraph.sources.tables import FILE_LISTING_SCHEMA, OBJECTS_SCHEMA, REQUESTS_SCHEMA, read_table, table_path
 
@@ -135,6 +136,26 @@ REQUEST_OUTCOMES_SQL = (
 FROM checked c LEFT JOIN state s ON s.req_id = c.req_id"""
 )
 
+MISSES_BY_HOUR_SQL = (
+    _PRIOR_SQL
+    + """SELECT c.backend, c.client, date_trunc('hour', c.ts) AS hour, count(*) AS requests,
+  count(*) FILTER (WHERE NOT s.present) / count(*) AS not_found_share
+FROM checked c LEFT JOIN state s ON s.req_id = c.req_id GROUP BY ALL"""
+)
+
+OBJECT_VERSIONS_SQL = (
+    REQUEST_BASE_SQL
+    + """, events AS (
+  SELECT name, mtime AS ts, NULL AS req_id, true AS is_upload, octet_length(content) AS size FROM drive_objects
+  UNION ALL SELECT name, ts, req_id, is_upload, octet_length(content) FROM changes),
+placed AS (
+  SELECT *, count(*) FILTER (WHERE is_upload) OVER w AS version, lead(ts) OVER w AS valid_to, lead(is_upload) OVER w AS by_upload
+  FROM events WINDOW w AS (PARTITION BY name ORDER BY req_id IS NOT NULL, ts, req_id))
+SELECT name, version, req_id, ts AS valid_from, valid_to,
+  CASE WHEN by_upload THEN 'upload' WHEN NOT by_upload THEN 'delete' END AS ended_by, size AS num_bytes
+FROM placed WHERE is_upload"""
+)
+
 DOWNLOAD_AS_OF_SQL = _PRIOR_SQL + "SELECT req_id, name, cur AS content FROM state WHERE op = 'download' AND present"
 
 STATS_AS_OF_SQL = (
@@ -271,3 +292,13 @@ def stats_as_of_request_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def ls_as_of_request_query(spark: SparkSession, folder: str) -> DataFrame:
     return RP.ls_as_of_request(pool(spark, folder), request_log(spark, folder))
+
+
+def object_version_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every object: when it was written, and when and how it ended."""
+    return object_versions(read_table(spark, folder, "drive_objects", OBJECTS_SCHEMA), request_log(spark, folder))
+
+
+def request_misses_by_hour_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per backend, client and hour, with the share that did not find their object."""
+    return RP.misses_by_hour(pool(spark, folder), request_log(spark, folder))

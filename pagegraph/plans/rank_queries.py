@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
 from pagegraph.operators import graph as G
 from pagegraph.operators import rank as R
-from pagegraph.plans.graph_queries import MULTIGRAPH_BASE_SQL, parsed_pages
+from pagegraph.plans.graph_queries import MULTIGRAPH_BASE_SQL, page_lines, parsed_pages
 
 ITERATIONS = 10
 ALPHA = 0.15
@@ -228,3 +228,18 @@ def mode_rank_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     return m.join(d, "title", "full_outer").join(p, "title", "full_outer").select(
         "title", "rank_multigraph", "rank_distinct_links", "rank_per_record"
     )
+
+
+def pagerank_converged_rounds_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vertices still move by more than a thousandth, round by round, until none does."""
+    graph = multigraph(spark, folder)
+    rounds = R.moving_per_round(graph, ALPHA, 0.001)
+    graph.drop()
+    return spark.createDataFrame(rounds, "iteration int, moving bigint")
+
+
+def rank_shift_between_dumps_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of the whole dump beside those of the dump as it was before November 2026."""
+    lines = page_lines(spark, folder)
+    before = F.to_timestamp(F.lit("2026-11-01T00:00:00Z"))
+    return R.rank_shift(spark, lines.where(F.col("loaded_at") < before), lines, ITERATIONS, ALPHA)

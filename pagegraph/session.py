@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folder and catalog name of the work tables that this process wrote, by the frames that read them.
+_written: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,7 +54,9 @@ def write_bucketed(df: DataFrame, key: str, buckets: int, label: str) -> DataFra
     name = f"pagegraph_{label}_{tag}"
     path = f"{work_dir(spark)}/{label}-{tag}"
     df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    _written[table] = path, name
+    return table
 
 
 def write_table_once(df: DataFrame, label: str) -> DataFrame:
@@ -63,7 +68,25 @@ def write_table_once(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path, None
+    return table
+
+
+def drop_work_tables(*tables: DataFrame) -> None:
+    """Remove work tables that no result needs any more.
+
+    Takes the very frames that ``write_bucketed`` and ``write_table_once`` returned;
+    others, and None, are left alone.
+    """
+    for table in tables:
+        path, name = _written.pop(table, (None, None)) if table is not None else (None, None)
+        if name:
+            table.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+        if path:
+            jvm = table.sparkSession.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

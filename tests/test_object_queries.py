@@ -25,6 +25,8 @@ CASES = [
     (OQ.download_as_of_request_query, OQ.DOWNLOAD_AS_OF_SQL),
     (OQ.stats_as_of_request_query, OQ.STATS_AS_OF_SQL),
     (OQ.ls_as_of_request_query, OQ.LS_AS_OF_SQL),
+    (OQ.object_version_history_query, OQ.OBJECT_VERSIONS_SQL),
+    (OQ.request_misses_by_hour_query, OQ.MISSES_BY_HOUR_SQL),
 ]
 
 
