@@ -122,21 +122,6 @@ def case_variant_names(pool: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 
-def read_file_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of files as a listing ``(path, modificationTime, length, content)``.
-
-    Spark's binary-file source skips names starting with '_' or '.' (Hadoop's
-    hidden-file rule); such files can still enter the pool through
-    :func:`upsert_objects`.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "modificationTime", "length", "content")
-    )
-
-
 def ingest_files(listing: DataFrame) -> DataFrame:
     """A file listing as named objects ``(path, name, length, content, modificationTime)``, one row per file.
 
@@ -169,6 +154,25 @@ def documents_as_objects(documents: DataFrame) -> DataFrame:
     )
 
 
+def _path_parts(name: Column) -> Column:
+    return F.split(name, "/", -1)
+
+
+def split_for_export(pool: DataFrame) -> DataFrame:
+    """``pool`` with ``fit``: whether an object can be a file named like it, '/' starting subfolders.
+
+    Names are unfit that are over 3,000 bytes long, hold a zero character, or have a part
+    that is empty, '.', '..' or over 255 bytes long; and so is a name that is a folder of
+    another, fit one.
+    """
+    bad_part = lambda p: p.isin("", ".", "..") | (F.octet_length(p) > 255)
+    fit = (F.octet_length("name") <= 3000) & ~F.contains("name", F.lit("\0")) & ~F.exists(_path_parts(F.col("name")), bad_part)
+    parts = _path_parts(F.col("name"))
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    folders = pool.where(fit & (F.size(parts) > 1)).select(F.explode(above).alias("name")).distinct().withColumn("is_folder", F.lit(True))
+    return pool.join(folders, "name", "left").withColumn("fit", fit & F.col("is_folder").isNull()).drop("is_folder")
+
+
 # ---------------------------------------------------------------- request logs
 
 

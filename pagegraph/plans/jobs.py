@@ -14,8 +14,11 @@ Command line::
     python -m pagegraph.plans.jobs per_record <input> <output> <alpha> <iterations>
     python -m pagegraph.plans.jobs resume <state-folder> <output> <done-rounds> <iterations> <alpha>
     python -m pagegraph.plans.jobs latest <input> <output>
+    python -m pagegraph.plans.jobs load-folder <folder> <pool-table>
+    python -m pagegraph.plans.jobs export-pool <pool-table> <new-folder>
 
-``<input>`` is a Parquet page-line table, or with ``--text`` anywhere a text dump.
+``<input>`` is a Parquet page-line table, or with ``--text`` anywhere a text dump: a file
+or a folder of files, whatever their names.
 """
 
 from __future__ import annotations
@@ -29,10 +32,12 @@ from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
 from pagegraph.operators import graph as G
 from pagegraph.operators import parse as P
 from pagegraph.operators import rank as R
+from pagegraph.operators.objects import read_pool, split_for_export
 from pagegraph.operators.ordering import with_positions
 from pagegraph.operators.revisions import latest_revisions
-from pagegraph.session import default_partitions, write_bucketed
+from pagegraph.session import default_partitions, path_exists, write_bucketed
 from pagegraph.sources import state_text as S
+from pagegraph.sources.files import read_files, write_files
 from pagegraph.sources.pages import open_page_lines
 
 
@@ -168,6 +173,28 @@ def latest_revision_dump(lines: DataFrame, output: str) -> None:
     latest_revisions(lines).select("line_id", "value", "loaded_at").write.parquet(output)
 
 
+def load_folder(spark: SparkSession, folder: str, output: str) -> None:
+    """Write every file below ``folder`` to a new object table ``(name, length, content)``.
+
+    Hidden and empty files count; a file's name is its last path segment as it is.
+    """
+    name = F.substring_index("path", "/", -1).alias("name")
+    read_files(spark, folder).select(name, "length", "content").write.parquet(output)
+
+
+def export_pool(pool: DataFrame, folder: str) -> DataFrame:
+    """Write the objects of ``pool`` as files below the new ``folder``: ``(name, exported, num_bytes, content_md5)``.
+
+    Objects whose name can be no file, or is a folder of another's, are reported and left out.
+    The figures are those of the files as read back.
+    """
+    if path_exists(pool.sparkSession, folder):
+        raise FileExistsError(folder)
+    judged = split_for_export(pool.select("name", "content"))
+    written = write_files(judged.where("fit"), folder)
+    return judged.select("name", F.col("fit").alias("exported")).join(written, "name", "left")
+
+
 def state_report(state_lines: DataFrame) -> DataFrame:
     """One-row profile of a written state before restarting from it.
 
@@ -226,6 +253,11 @@ def main(argv: list[str]) -> int:
         done, k, alpha = int(rest[0]), int(rest[1]), float(rest[2])
         resume_from_state(spark, lines, output, done, k, alpha)
         return 0
+    if kind == "load-folder":
+        load_folder(spark, source, output)
+        return 0
+    if kind == "export-pool":
+        return int(export_pool(read_pool(spark, source), output).where("not exported").count() > 0)
     lines = open_page_lines(spark, source, fmt)
     if kind == MULTIGRAPH:
         k, alpha = int(rest[0]), float(rest[1])

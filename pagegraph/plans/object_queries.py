@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pagegraph.operators import objects as O
 from pagegraph.operators import replay as RP
 from pagegraph.operators.versions import object_versions
+from pagegraph.plans.jobs import export_pool
 from pagegraph.session import new_run_dir, path_exists
 from pagegraph.sources.tables import FILE_LISTING_SCHEMA, OBJECTS_SCHEMA, REQUESTS_SCHEMA, read_table, table_path
 
@@ -302,3 +303,8 @@ def object_version_history_query(spark: SparkSession, folder: str) -> DataFrame:
 def request_misses_by_hour_query(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per backend, client and hour, with the share that did not find their object."""
     return RP.misses_by_hour(pool(spark, folder), request_log(spark, folder))
+
+
+def export_pool_to_folder_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object of the pool saved as a real file in a new folder."""
+    return export_pool(pool(spark, folder), new_run_dir(spark, "exported-pool"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagegraph.sources.files import read_text_lines
 from pagegraph.sources.tables import PAGE_LINES_SCHEMA, check_schema
 
 
@@ -38,12 +39,12 @@ def scan_page_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_text_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A plain text dump, one page per line, as page lines.
+    """A plain text dump, one page per line, as page lines: one file or a folder, whatever the names.
 
     Text files carry no load sequence, so every line is its own record:
     ``line_id`` is a unique id and ``loaded_at`` is null.
     """
-    return spark.read.text(path).select(
+    return read_text_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
