@@ -116,27 +116,30 @@ def read_turn(formatted: str) -> tuple[str, str]:
 
 
 def format_conversations(records: DataFrame, key_col: str = "conv_id", order_col: str = "turn", record_col: str = "record") -> DataFrame:
-    """One row for each turn: ``key_col``, ``order_col``, ``part`` (its place in its record), ``formatted``,
+    """One row for each turn: ``key_col``, ``order_col``, ``record`` (its record's digest and row, null for
+    records of one turn), ``part`` (its place in its record), ``formatted``,
     and ``loss_begin`` and ``loss_end``, the characters of it that count for the loss.
 
-    A conversation is one record or several, in the order of ``order_col`` (nulls first) and
-    then of the records themselves; its text is its rows' ``formatted`` in that order.  A
+    A conversation is one record or several, in the order of ``order_col`` (nulls first).
+    Records with equal ones follow by their digest, those of one turn by their text.  The
+    conversation's text is its rows' ``formatted`` in that order.  A
     null text is empty, and so is a null role.  Records that are null, no JSON or of an
     unknown layout give one row with a null ``formatted``, to be looked into.  Rows may repeat.
     """
-    rows = records.select(F.col(key_col).cast("long").alias("key"), F.col(order_col).cast("long").alias("at"), F.col(record_col).alias("record"))
+    rows = records.select(F.col(key_col).cast("long").alias("key"), F.col(order_col).cast("long").alias("at"), F.col(record_col).alias("record"), F.monotonically_increasing_id().alias("row"))
 
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, at, record in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, at, record, row in zip(*(c.to_pylist() for c in batch.columns)):
                 found = canonical_turns(record)
-                out += [(key, at, k, *format_turn(*turn)) for k, turn in enumerate(found)] if found is not None else [(key, at, 0, None, None, None)]
-            columns = list(zip(*out)) or [()] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "at", "part", "formatted", "loss_begin", "loss_end"])
+                several = f"{hashlib.md5(record.encode()).hexdigest()}-{row}" if found and len(found) > 1 else None
+                out += [(key, at, several, k, *format_turn(*turn)) for k, turn in enumerate(found)] if found is not None else [(key, at, None, 0, None, None, None)]
+            columns = list(zip(*out)) or [()] * 7
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "at", "record", "part", "formatted", "loss_begin", "loss_end"])
 
-    made = rows.mapInArrow(turns, "key long, at long, part long, formatted string, loss_begin long, loss_end long")
+    made = rows.mapInArrow(turns, "key long, at long, record string, part long, formatted string, loss_begin long, loss_end long")
     return made.withColumnsRenamed({"key": key_col, "at": order_col})
 
 
@@ -148,15 +151,16 @@ def conversation_digests(formatted: DataFrame, key_col: str = "conv_id", order_c
     ``formatted_chars``.  Turns stream through in order, so a conversation of any length
     takes no more memory than one batch.  Rows without ``formatted`` are left out.
     """
-    order = [F.col(key_col).alias("key"), F.col(order_col).alias("at"), "part", "formatted", "loss_begin", "loss_end"]
-    rows = formatted.where("formatted is not null").select(*order).repartition("key").sortWithinPartitions("key", "at", "formatted", "part")
+    columns = [F.col(key_col).alias("key"), F.col(order_col).alias("at"), "record", "part", "formatted", "loss_begin", "loss_end"]
+    rows = formatted.where("formatted is not null").select(*columns).repartition("key")
+    rows = rows.sortWithinPartitions("key", "at", F.coalesce("record", "formatted"), "part").drop("at", "record", "part")
     schema = pa.schema([("key", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, done = None, []
         result = lambda s: (s["key"], s["turns"], s["all"].hexdigest(), s["chars"], s["loss"].hexdigest(), s["formatted"])
         for batch in batches:
-            for key, _, _, text, begin, end in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text, begin, end in zip(*(c.to_pylist() for c in batch.columns)):
                 if now is None or now["key"] != key:
                     done += [result(now)] if now else []
                     now = {"key": key, "turns": 0, "all": hashlib.sha256(), "chars": 0, "loss": hashlib.sha256(), "formatted": 0}

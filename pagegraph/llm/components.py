@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.session import write_table_once
+from pagegraph.session import drop_work_tables, write_table_once
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     links = links.where("a != b").select(high, low).distinct()
-    seen = None
+    seen = before = None
     while True:
         links = write_table_once(links, "links")
+        drop_work_tables(before)
+        before = links
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

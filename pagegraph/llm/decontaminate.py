@@ -22,7 +22,10 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 8), (0, 2, 3, 6, 7, 9), (0, 1, 2, 5
 #: Binary logarithm of the bits of the filter that spares documents' seeds the join.
 FILTER_BITS = 25
 #: Words in a row that must agree, and how many of them at least; of items with fewer words, all must.
+#: Wherever the others lie, one of the masks looks only at words that agree.
 STRETCH, AGREE = 13, 11
+#: Words before and after the first word of a seed that a stretch with the seed can reach.
+BEFORE, AFTER = STRETCH - 1, MASKS[-1][-1] + STRETCH
 
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -49,8 +52,15 @@ def _short_lengths(items: DataFrame) -> list[int]:
     return sorted(r.n for r in items.select(words).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect())
 
 
+def words_around(hashes: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each word ``at``: hashes of the words around it, and 0 where its text, from ``first`` to before ``last``, has none."""
+    places = at[:, None] + np.arange(-BEFORE, AFTER)
+    inside = (places >= first[:, None]) & (places < last[:, None])
+    return np.where(inside, hashes[np.clip(places, 0, max(0, len(hashes) - 1))], np.uint64(0))
+
+
 def _seed_table(texts: DataFrame, short: list[int], bits: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``seed`` and ``at`` of the seeds of ``id``, ``text`` rows; with ``bits``, only of those in that filter.
+    """``id``, ``seed``, ``at`` and the words ``around`` for the seeds of ``id``, ``text`` rows; with ``bits``, only of those in that filter.
 
     Runs of a ``short`` length are seeds of the items that consist of them, and of
     documents where they first occur.
@@ -70,9 +80,11 @@ def _seed_table(texts: DataFrame, short: list[int], bits: np.ndarray | None = No
                     if length and len(doc):
                         some = np.diff(words.bounds)[doc] == length if shared is None else np.unique(np.stack([doc, seed.view(np.int64)]), axis=1, return_index=True)[1]
                         seed, at, doc = seed[some], at[some], doc[some]
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(seed.view(np.int64)), pa.array(at.astype(np.int64))], names=["id", "seed", "at"])
+                    around = words_around(words.hashes, words.bounds[doc] + at, words.bounds[doc], words.bounds[doc + 1])
+                    rows = pa.array([row.tobytes() for row in around], pa.binary())
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(seed.view(np.int64)), pa.array(at.astype(np.int64)), rows], names=["id", "seed", "at", "around"])
 
-    return texts.mapInArrow(seeds, "id long, seed long, at long")
+    return texts.mapInArrow(seeds, "id long, seed long, at long, around binary")
 
 
 def _filter_of(seeds: DataFrame) -> np.ndarray:
@@ -84,12 +96,18 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def agreement(document: np.ndarray, passage: np.ndarray, shift: int) -> int:
-    """Most words that agree in ``STRETCH`` in a row, or in a shorter passage, with its first word beside the document's word ``shift``."""
-    stretch = min(STRETCH, len(passage))
-    first, last = max(0, -shift), min(len(passage), len(document) - shift)
-    same = np.cumsum(np.append(0, document[first + shift : last + shift] == passage[first:last]))
-    return int((same[stretch:] - same[:-stretch]).max()) if last - first >= stretch > 0 else 0
+def agreement(document: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Most words that agree in ``STRETCH`` in a row, for rows of ``words_around`` from both sides of a shared seed.
+
+    Where the passage is shorter than that, all its words must agree; else the result is 0.
+    """
+    theirs, same = passage != 0, (document == passage) & (passage != 0)
+    both = theirs & (document != 0)
+    sums = lambda x: np.cumsum(np.pad(x, ((0, 0), (1, 0))), axis=1)
+    within = lambda x: sums(x)[:, STRETCH:] - sums(x)[:, :-STRETCH]
+    stretch = np.where(within(both) == STRETCH, within(same), 0).max(axis=1)
+    words = theirs.sum(axis=1)
+    return np.where(words >= STRETCH, np.where(stretch >= AGREE, stretch, 0), np.where(same.sum(axis=1) == words, words, 0))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -104,23 +122,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null")
     short = _short_lengths(items)
     item_seeds = write_table_once(_seed_table(items, short).distinct(), "seeds")
-    hits = _seed_table(texts, short, _filter_of(item_seeds)).join(item_seeds.select(F.col("id").alias("item"), "seed", F.col("at").alias("item_at")), "seed")
-    hits = write_table_once(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
-    beside = hits.join(items.select(F.col("id").alias("item"), F.col("text").alias("passage")), "item").join(texts, "id").select("id", "item", "shift", "text", "passage")
+    hits = _seed_table(texts, short, _filter_of(item_seeds)).join(item_seeds.select(F.col("id").alias("item"), "seed", F.col("around").alias("passage")), "seed")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                both = []
-                for name in ("text", "passage"):
-                    found = [(w.hashes, w.bounds) for w in map(find_words, chunks(part.column(name)))]
-                    both.append([h[a:b] for h, bounds in found for a, b in zip(bounds[:-1], bounds[1:])])
-                agree = [agreement(d, p, s) for d, p, s in zip(*both, part.column("shift").to_pylist())]
-                rows = pa.RecordBatch.from_arrays([part.column("id"), part.column("item"), pa.array(agree, pa.int64())], names=["id", "item", "agree"])
-                yield rows.filter(pa.array([n >= (AGREE if len(p) >= STRETCH else max(1, len(p))) for n, (_, p) in zip(agree, zip(*both))], pa.bool_()))
-
-    found = beside.mapInArrow(verify, "id long, item long, agree long").groupBy("id", "item").agg(F.max("agree").alias("n_agree"))
+            if not len(batch):
+                continue
+            document, passage = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("around", "passage"))
+            agree = agreement(document, passage)
+            rows = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item"), pa.array(agree.astype(np.int64))], names=["id", "item", "agree"])
+            yield rows.filter(pa.array(agree > 0))
+
+    found = hits.select("id", "item", "around", "passage").mapInArrow(verify, "id long, item long, agree long").groupBy("id", "item").agg(F.max("agree").alias("n_agree"))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_agree")
 
 

@@ -94,15 +94,17 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", per_la
     return train([r[0] for r in sample], [r[1] for r in sample])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred``, ``score`` (its probability) and ``doubtful`` (below the calibrated least).
 
     Texts that are null or have no letter are ``und`` with score 0, and doubtful.  All
-    columns are kept; those with the names of results are replaced.  Rows may repeat.
+    columns are kept, or only ``columns``; those with the names of results are replaced.
+    Rows may repeat.
     """
     docs = docs.drop("lang_pred", "score", "doubtful")
+    kept = [c for c in docs.columns if columns is None or c in columns]
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("doubtful")).schema
+    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("doubtful")).schema
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, scores, bias, least = shared.value
@@ -120,6 +122,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                     languages.append(names[p.argmax()])
                     sure.append(float(p.max()))
             added = [pa.array(languages, pa.string()), pa.array(sure, pa.float64()), pa.array([s < least or s == 0 for s in sure], pa.bool_())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *added], names=schema.names)
 
     return docs.mapInArrow(answer, schema)

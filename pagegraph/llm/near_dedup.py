@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pagegraph.llm.components import connected_components
 from pagegraph.llm.words import chunks, find_words, mix, shingle_sets
-from pagegraph.session import write_table_once
+from pagegraph.session import drop_work_tables, write_table_once
 
 #: Places that the permutations cover.
 UNIVERSE = 1 << 22
@@ -65,7 +65,7 @@ def _band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
-    """``doc``, ``node`` and ``text`` of each row, with ``n_shingles``, ``set_id`` (digest of the shingle set) and band ``keys``."""
+    """``doc``, ``node`` and ``text_id`` of each row, with ``n_shingles``, ``set_id`` (digest of the shingle set) and band ``keys``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,12 +75,12 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, band_siz
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     keys.append(_band_keys(circulant_signature(shingles, bands * band_size), bands) if len(shingles) else np.zeros(0, np.int64))
-                own = [batch.column(c).slice(chunk.first, chunk.last - chunk.first) for c in ("doc", "node", "text")]
+                own = [batch.column(c).slice(chunk.first, chunk.last - chunk.first) for c in ("doc", "node", "text_id")]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
                 found = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
-                yield pa.RecordBatch.from_arrays([*own, *found], names=["doc", "node", "text", "n_shingles", "set_id", "keys"])
+                yield pa.RecordBatch.from_arrays([*own, *found], names=["doc", "node", "text_id", "n_shingles", "set_id", "keys"])
 
-    return docs.mapInArrow(sign, "doc long, node long, text string, n_shingles long, set_id binary, keys array<long>")
+    return docs.mapInArrow(sign, "doc long, node long, text_id long, n_shingles long, set_id binary, keys array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     id link with nothing and are kept, with a null component.  Columns other than the
     two named are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.monotonically_increasing_id().alias("node"), F.col(text_col).alias("text"))
+    text = F.col(text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.monotonically_increasing_id().alias("node"), F.xxhash64(text).alias("text_id"), text.alias("text"))
     signed = write_table_once(signatures(texts, shingle_words), "signatures")
     known = signed.where("doc is not null")
     classes = known.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc", "node")).alias("first"))
@@ -184,7 +185,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     rows = known.join(classes.select("first.node"), "node", "left_semi").select(F.explode(F.array_distinct("keys")).alias("key"), "node", F.col("n_shingles").alias("size"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = write_table_once(rows.join(shared, "key").withColumn("reach", F.col("size")), "buckets")
-    own = write_table_once(signed.select("node", "text").join(buckets.select("node").distinct(), "node", "left_semi"), "texts")
+    wanted = signed.join(buckets.select("node").distinct(), "node", "left_semi").select("doc", "text_id", "node")
+    # Repeated rows have one node, so their text is fetched once.
+    own = texts.drop("node").join(wanted, ["doc", "text_id"]).dropDuplicates(["doc", "text_id"]).select("node", "text")
+    own = write_table_once(own, "texts")
 
     crowded = buckets.where("members > 2").drop("members", "reach")
     rare = write_table_once(_rare_shingles(own.join(crowded.select("node").distinct(), "node", "left_semi"), shingle_words), "rare")
@@ -196,11 +200,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = write_table_once(_verified(tested, own, shingle_words, percent), "near")
 
     rest = _across_components(crowded, rare, connected_components(links), percent).join(tested, ["a", "b"], "left_anti")
-    links = links.union(_verified(write_table_once(rest, "pairs"), own, shingle_words, percent))
+    rest = write_table_once(rest, "pairs")
+    finished = [own, rare, crowded, buckets, tested, links, rest]
+    links = links.union(_verified(rest, own, shingle_words, percent))
     for end in "ab":
         links = links.join(signed.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}")), end)
     links = links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).where("a != b")
     labels = connected_components(links.union(copies)).withColumnRenamed("node", "doc")
+    drop_work_tables(*finished)
     found = signed.join(labels, "doc", "left").select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 

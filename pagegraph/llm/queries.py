@@ -37,7 +37,8 @@ def documents_without_widespread_lines(spark: SparkSession, folder: str) -> Data
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in the packed sequences, with a checksum of each piece."""
-    pieces = packing.pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.pack(_table(spark, folder, "documents"), f"{vocabulary}.tiktoken", added=packing.added_tokens(f"{vocabulary}.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket")
 
 
@@ -58,15 +59,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     docs = _table(spark, folder, "documents").select("doc_id", _held_out(), "text", "lang")
     model = language.fit(docs.where("not held_out"))
-    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "doubtful")
+    return language.identify(docs.drop("lang"), model, columns=["doc_id", "held_out"]).select("doc_id", "held_out", "lang_pred", "score", "doubtful")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the held-out fifth."""
     docs = _table(spark, folder, "documents").select("doc_id", _held_out(), "text")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
-    return toxicity.score(docs, model).select("doc_id", "held_out", "score", "predicted", "offending")
+    model = toxicity.fit(docs.where("not held_out"), labels=_table(spark, folder, "labels"))
+    return toxicity.score(docs, model, columns=["doc_id", "held_out"]).select("doc_id", "held_out", "score", "predicted", "offending")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ Matches are spans of code points, found inside Spark's own string functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ FORMS = {
 #: Strings that may be random, and the window over which their entropy is taken.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 WINDOW = 20
+SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Strings without digits; words among them are told by their letter pairs.
 LETTERS = "^[A-Za-z+/_-]+$"
 #: Character classes in order of choice: the form of a string of that class, and the bits a character from which it looks random.
@@ -57,25 +59,29 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, accept) -> Column:
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row.
+    """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row, 31 at most.
 
-    Moving on by one character changes two counts, so each step adjusts the sum of
-    ``n * log2(n)`` over the characters' counts instead of taking it anew.
+    Moving on by one character changes two counts.  The fold keeps all counts, five bits
+    each, and the sum of ``n * log2(n)`` over them, so time grows with the length of the
+    text alone.  Characters that no candidate has count as one.
     """
-    weight = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(0.0)
-    state = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window) * 99).alias("low"))
-
-    def step(s: Column, at: Column) -> Column:
-        inside = F.substring(text, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
-        new, old = F.substring(text, at, F.lit(1)), F.substring(text, at - window, F.lit(1))
-        count = lambda part, c: F.length(part) - F.length(F.replace(part, c, F.lit("")))
-        left = F.when(at > window, weight(count(inside, old)) - weight(count(inside, old) - 1)).otherwise(0.0)
-        n = count(inside, new) - F.when((at > window) & (old == new), 1).otherwise(0)
-        total = s["sum"] - left + weight(n + 1) - weight(n)
-        return F.struct(total.alias("sum"), F.when(at >= window, F.least(s.low, total)).otherwise(s.low).alias("low"))
-
-    places = F.sequence(F.lit(1), F.length(text))
-    return F.aggregate(places, state, step, lambda s: F.log2(F.lit(float(window))) - s.low / window)
+    slot = F.transform(F.split(text, ""), lambda c: F.position(c, F.lit(SYMBOLS)))
+    moves = F.zip_with(slot, F.slice(F.concat(F.array_repeat(F.lit(-1), window), slot), F.lit(1), F.size(slot)), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    weight = F.lit([n * log2(n) if n else 0.0 for n in range(window + 2)])
+    place, shift = lambda c: F.floor(c / 12).cast("int"), lambda c: (c % 12 * 5).cast("int")
+    count = lambda counts, c: F.call_function("shiftright", F.get(counts, place(c)), shift(c)).bitwiseAND(31).cast("int")
+    one = lambda c, k: F.when(place(c) == k, F.call_function("shiftleft", F.lit(1).cast("long"), shift(c))).otherwise(0)
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit(window * 99.0).alias("low"), F.array_repeat(F.lit(0).cast("long"), len(SYMBOLS) // 12 + 1).alias("counts"))
+
+    def step(s: Column, move: Column) -> Column:
+        gone = count(s.counts, move.old)
+        n = count(s.counts, move.new) - F.when(move.old == move.new, 1).otherwise(0)
+        total = s["sum"] - F.when(move.old >= 0, F.get(weight, gone) - F.get(weight, gone - 1)).otherwise(0.0) + F.get(weight, n + 1) - F.get(weight, n)
+        counts = F.transform(s.counts, lambda x, k: x + one(move.new, k) - F.when(move.old >= 0, one(move.old, k)).otherwise(0))
+        low = F.when(s["at"] >= window - 1, F.least(s.low, total)).otherwise(s.low)
+        return F.struct((s["at"] + 1).alias("at"), total.alias("sum"), low.alias("low"), counts.alias("counts"))
+
+    return F.aggregate(moves, start, step, lambda s: F.log2(F.lit(float(window))) - s.low / window)
 
 
 def _made_of_words(part: Column) -> Column:

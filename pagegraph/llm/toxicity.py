@@ -125,22 +125,26 @@ def train(texts: list[str], toxic: list[int], epochs: int = 30, rate: float = 0.
     return ToxicityModel(weights.astype(np.float32), bias)
 
 
-def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", per_label: int = 2500) -> ToxicityModel:
-    """Train on at most about ``per_label`` toxic and as many clean documents; rows with a null label or text take no part."""
-    sample = sample_per_label(docs, text_col, label_col, per_label)
+def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", per_label: int = 2500, labels: DataFrame | None = None, id_col: str = "doc_id") -> ToxicityModel:
+    """Train on at most about ``per_label`` toxic and as many clean documents; rows with a null label or text take no part.
+
+    Labels are a column of ``docs``, or of ``labels`` under the same ``id_col``.
+    """
+    sample = sample_per_label(docs, text_col, label_col, per_label, labels, id_col)
     return train([r[0] for r in sample], [int(r[1]) for r in sample])
 
 
-def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
     """Add ``score`` (probability of being toxic), ``predicted`` (1 from one half on) and ``offending``.
 
     ``offending`` lists the byte positions at which sentences of one half or more begin.
-    Null texts and texts without a word score 0.  All columns are kept; those with the
-    names of results are replaced.  Rows may repeat.
+    Null texts and texts without a word score 0.  All columns are kept, or only
+    ``columns``; those with the names of results are replaced.  Rows may repeat.
     """
     docs = docs.drop("score", "predicted", "offending")
+    kept = [c for c in docs.columns if columns is None or c in columns]
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), F.array().cast("array<long>").alias("offending")).schema
+    schema = docs.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), F.array().cast("array<long>").alias("offending")).schema
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,6 +157,6 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
                 for d, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:])):
                     places.append((found.begins[a:b][logits[a:b] >= 0] - chunk.offsets[d]).tolist())
             added = [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()), pa.array(places, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *added], names=schema.names)
 
     return docs.mapInArrow(rate, schema)
