@@ -19,7 +19,7 @@ from pagegraph.session import write_table_once
 
 #: Places that each mask looks at.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 8), (0, 2, 3, 6, 7, 9), (0, 1, 2, 5, 7, 10))
-#: Binary logarithm of the bits of the filter that spares documents' seeds the join.
+#: Binary logarithm of the bits of the filter that spares most documents' seeds the join.
 FILTER_BITS = 25
 #: Words in a row that must agree, and how many of them at least; of items with fewer words, all must.
 #: Wherever the others lie, one of the masks looks only at words that agree.
@@ -74,9 +74,10 @@ def _seed_table(texts: DataFrame, short: list[int], bits: np.ndarray | None = No
                 words = find_words(chunk)
                 for length, seed, at, doc in _seeds(words.hashes, words.bounds, short):
                     if shared is not None:
-                        slot = seed >> np.uint64(64 - FILTER_BITS)
-                        hit = np.flatnonzero(shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)) & 1)
-                        seed, at, doc = seed[hit], at[hit], doc[hit]
+                        for skipped in (0, FILTER_BITS):
+                            slot = seed << np.uint64(skipped) >> np.uint64(64 - FILTER_BITS)
+                            hit = np.flatnonzero(shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)) & 1)
+                            seed, at, doc = seed[hit], at[hit], doc[hit]
                     if length and len(doc):
                         some = np.diff(words.bounds)[doc] == length if shared is None else np.unique(np.stack([doc, seed.view(np.int64)]), axis=1, return_index=True)[1]
                         seed, at, doc = seed[some], at[some], doc[some]
@@ -88,9 +89,11 @@ def _seed_table(texts: DataFrame, short: list[int], bits: np.ndarray | None = No
 
 
 def _filter_of(seeds: DataFrame) -> np.ndarray:
-    """A bit for each leading part of a seed that occurs: 4 MB, whatever the number of seeds."""
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    words = seeds.groupBy(F.shiftright(slot, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 31 as int))")).alias("bits")).toArrow()
+    """Two bits for each seed that occurs, at its first ``FILTER_BITS`` bits and at the next: 4 MB, whatever the number of seeds."""
+    slots = F.array(*(F.shiftrightunsigned(F.shiftleft("seed", skipped), 64 - FILTER_BITS) for skipped in (0, FILTER_BITS)))
+    slot = F.col("slot")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))
+    words = seeds.select(F.explode(slots).alias("slot")).groupBy(F.shiftright(slot, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << FILTER_BITS - 5, np.uint32)
     bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
     return bits
@@ -122,7 +125,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null")
     short = _short_lengths(items)
     item_seeds = write_table_once(_seed_table(items, short).distinct(), "seeds")
-    hits = _seed_table(texts, short, _filter_of(item_seeds)).join(item_seeds.select(F.col("id").alias("item"), "seed", F.col("around").alias("passage")), "seed")
+    named = item_seeds.select(F.col("id").alias("item"), "seed", F.col("at").alias("item_at"), F.col("around").alias("passage"))
+    hits = _seed_table(texts, short, _filter_of(item_seeds)).join(named.drop("passage"), "seed").join(named, ["item", "seed", "item_at"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
