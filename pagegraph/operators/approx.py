@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph.functions.names import byte_length
+from pagegraph.session import write_table_once
 
 
 def approx_distinct(df: DataFrame, col: str, alias: str, rsd: float) -> DataFrame:
@@ -31,11 +32,11 @@ def heavy_targets(edges: DataFrame, share: float = 0.00075) -> DataFrame:
     """Targets receiving at least ``share`` of all edges, with their in-degree.
 
     In-degrees are aggregated with map-side combining in one pass over the
-    edges; the edge total comes from the per-target counts.  The counts are
+    edges and written; the edge total comes from the per-target counts.  The counts are
     exact, so any threshold between 0.0005 and 0.001 of the edges separates
     heavy from light targets as required.
     """
-    counts = edges.groupBy("dst").agg(F.count("*").alias("in_degree_est"))
+    counts = write_table_once(edges.groupBy("dst").agg(F.count("*").alias("in_degree_est")), "in-degrees")
     total = counts.agg(F.coalesce(F.sum("in_degree_est"), F.lit(0)).alias("e")).first()["e"]
     return counts.where(F.col("in_degree_est") >= F.lit(share * total)).select(
         F.col("dst").alias("title"), F.col("in_degree_est").cast("bigint")

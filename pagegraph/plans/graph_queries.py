@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
 from pagegraph.operators import graph as G
 from pagegraph.operators import parse as P
-from pagegraph.session import new_run_dir
+from pagegraph.session import new_run_dir, write_table_once
 from pagegraph.sources.pages import read_page_lines, scan_page_lines
 from pagegraph.sources.tables import table_path
 
@@ -181,10 +181,15 @@ def extract_links_query(spark: SparkSession, folder: str) -> DataFrame:
     return P.line_links(page_lines(spark, folder))
 
 
-def parse_pages_query(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
-    """Titled lines as ``(line_id, title, links)``; the observation counts dropped lines."""
-    obs = observation if observation is not None else Observation("parse_pages")
-    return P.parse_pages(page_lines(spark, folder), MULTIGRAPH, obs)
+def parse_pages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Titled lines as ``(line_id, title, links)``, written once.
+
+    The number of untitled lines dropped on the way is ``untitled_lines`` in the metadata
+    of ``title``.
+    """
+    seen = Observation("parse_pages")
+    parsed = write_table_once(P.parse_pages(page_lines(spark, folder), MULTIGRAPH, seen), "parsed")
+    return parsed.withMetadata("title", {"untitled_lines": seen.get["untitled_lines"]})
 
 
 def parse_pages_distinct_links_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pagegraph.operators import rank as R
 from pagegraph.operators.objects import read_pool, split_for_export
 from pagegraph.operators.ordering import with_positions
 from pagegraph.operators.revisions import latest_revisions
-from pagegraph.session import default_partitions, path_exists, write_bucketed
+from pagegraph.session import default_partitions, drop_work_tables, path_exists, write_bucketed, write_table_once
 from pagegraph.sources import state_text as S
 from pagegraph.sources.files import read_files, write_files
 from pagegraph.sources.pages import open_page_lines
@@ -47,19 +47,33 @@ def _state_folder(output: str, round_no: int) -> str:
 
 
 def initial_state(spark: SparkSession, lines: DataFrame, partitions: int | None = None) -> tuple[R.LinkGraph, DataFrame]:
-    """Multigraph graph and its adjacency ``(title, outlinks)``, bucketed by title."""
-    parsed = P.parse_pages(lines, MULTIGRAPH)
+    """Multigraph graph and its adjacency ``(title, outlinks)``, bucketed by title; the dump is parsed once."""
+    parsed = write_table_once(P.parse_pages(lines, MULTIGRAPH), "parsed")
     graph = R.build_graph(spark, parsed, MULTIGRAPH, partitions)
     adjacency = G.build_adjacency(graph.vertices.select("title"), G.build_edges(parsed))
     adjacency = write_bucketed(adjacency, "title", graph.partitions, "adjacency")
+    drop_work_tables(parsed)
     return graph, adjacency
 
 
+def uniform_state(lines: DataFrame) -> DataFrame:
+    """``(title, rank, outlinks)`` before the first round, every vertex at 1/N; N = 0 fails.
+
+    Needs no transitions: the dump is parsed once, and links are merged once.
+    """
+    parsed = write_table_once(P.parse_pages(lines, MULTIGRAPH), "parsed")
+    adjacency = write_table_once(G.build_adjacency(G.build_vertices(parsed), G.build_edges(parsed)), "adjacency")
+    drop_work_tables(parsed)
+    n = adjacency.count()
+    if n == 0:
+        raise ValueError("the graph has no vertices")
+    return adjacency.select("title", F.lit(1.0 / n).alias("rank"), "outlinks")
+
+
 def parse_to_state(spark: SparkSession, lines: DataFrame, output: str, partitions: int | None = None) -> DataFrame:
     """Parse phase: write the uniform-start state to ``output/parse``; N = 0 fails."""
-    graph, adjacency = initial_state(spark, lines, partitions)
-    state = R.attach_ranks(adjacency, R.init_ranks(graph.vertices, graph.n))
-    S.write_graph_state(state, _state_folder(output, 0), graph.partitions)
+    state = uniform_state(lines)
+    S.write_graph_state(state, _state_folder(output, 0), partitions or default_partitions(spark))
     return state
 
 

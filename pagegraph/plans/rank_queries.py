@@ -14,6 +14,8 @@ from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
 from pagegraph.operators import graph as G
 from pagegraph.operators import rank as R
 from pagegraph.plans.graph_queries import MULTIGRAPH_BASE_SQL, page_lines, parsed_pages
+from pagegraph.plans.jobs import initial_state
+from pagegraph.session import write_table_once
 
 ITERATIONS = 10
 ALPHA = 0.15
@@ -156,8 +158,9 @@ def pagerank_per_record_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def init_ranks_query(spark: SparkSession, folder: str) -> DataFrame:
-    g = multigraph(spark, folder)
-    return R.init_ranks(g.vertices, g.n)
+    """Every vertex at 1/N; no graph is built for it."""
+    vertices = write_table_once(G.build_vertices(parsed_pages(spark, folder)), "vertices")
+    return R.init_ranks(vertices, max(1, vertices.count()))
 
 
 def scatter_contributions_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,11 +186,9 @@ def rank_step_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_ranks_query(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parsed_pages(spark, folder)
-    g = R.build_graph(spark, parsed, MULTIGRAPH)
-    ranks = R.pagerank_on_graph(g, 1, ALPHA)
-    adjacency = G.build_adjacency(g.vertices.select("title"), G.build_edges(parsed))
-    return R.attach_ranks(adjacency, ranks)
+    """Each vertex's outlinks beside its rank after one round; the dump is parsed once."""
+    graph, adjacency = initial_state(spark, page_lines(spark, folder))
+    return R.attach_ranks(adjacency, R.pagerank_on_graph(graph, 1, ALPHA))
 
 
 def rank_history_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,9 @@ CASES = [
 def test_query_matches_sql(spark, query, sql, scale):
     folder = os.path.join(data_root(), scale)
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_parse_pages_reports_untitled_lines(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    untitled = duck(folder).execute(f"SELECT count(*) FROM ({GQ.UNTITLED_LINES_SQL})").fetchone()[0]
+    assert GQ.parse_pages_query(spark, folder).schema["title"].metadata == {"untitled_lines": untitled} and untitled
