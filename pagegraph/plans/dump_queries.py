@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pagegraph.functions.markup import regex_title
 from pagegraph.operators import graph as G
 from pagegraph.operators import revisions as V
+from pagegraph.operators.resolve import resolve_links
+from pagegraph.operators.search import write_index
 from pagegraph.operators.traversal import clicks_from
 from pagegraph.plans import jobs as J
 from pagegraph.plans.graph_queries import _ANY, MULTIGRAPH_BASE_SQL, page_lines
-from pagegraph.plans.rank_queries import multigraph
-from pagegraph.session import new_run_dir
+from pagegraph.plans.rank_queries import PAGERANK_SQL, multigraph, pagerank_query
+from pagegraph.session import new_run_dir, write_table_once
 from pagegraph.sources.pages import read_page_lines
 
 PORTAL = "Portal:Index"
@@ -46,6 +48,12 @@ placed AS (
 SELECT title, line_id, value, loaded_at FROM placed JOIN (SELECT DISTINCT line_id, loaded_at FROM wiki_lines) USING (line_id) WHERE place = 1"""
 
 
+SEARCH_INDEX_SQL = f"""WITH ranks AS ({PAGERANK_SQL}),
+parsed AS ({MULTIGRAPH_BASE_SQL} SELECT title, regexp_extract(value, '<text{_ANY}*?>({_ANY}*?)</text>', 1) AS body FROM titled WHERE title IS NOT NULL),
+words AS (SELECT title, lower(unnest(regexp_extract_all(body, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) AS word FROM parsed)
+SELECT word, title, count(*) AS occurrences, any_value(rank) AS rank FROM words JOIN ranks USING (title) GROUP BY word, title"""
+
+
 def hub_link_share_query(spark: SparkSession, folder: str) -> DataFrame:
     """Share of all links that point to the twenty most linked titles, per load day."""
     return G.hub_link_share(page_lines(spark, folder))
@@ -66,3 +74,18 @@ def latest_revision_dump_query(spark: SparkSession, folder: str) -> DataFrame:
 def clicks_from_portal_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest link clicks from the portal page to every page."""
     return clicks_from(multigraph(spark, folder), PORTAL)
+
+
+def ranked_search_index_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The word index of the dump with each page's rank, written for searches and read back."""
+    out = new_run_dir(spark, "search-index")
+    write_index(page_lines(spark, folder), pagerank_query(spark, folder), out)
+    return spark.read.parquet(out)
+
+
+def resolved_links_dump_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump with near-miss links rewritten, written as a page dump and read back, with the number of rewritten links."""
+    out = new_run_dir(spark, "resolved-links")
+    resolved = write_table_once(resolve_links(page_lines(spark, folder)), "resolved")
+    resolved.select("line_id", "value", "loaded_at").write.parquet(out)
+    return read_page_lines(spark, out).join(resolved.select("line_id", "links_rewritten"), "line_id")

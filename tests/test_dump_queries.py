@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from pagegraph.operators import parse as P
 from pagegraph.operators import rank as R
 from pagegraph.operators.revisions import link_changes
+from pagegraph.operators.search import search, write_index
 from pagegraph.operators.traversal import clicks_from
 from pagegraph.operators.versions import object_versions
 from pagegraph.plans import dump_queries as DQ
@@ -22,6 +24,7 @@ CASES = [
     (DQ.hub_link_share_query, DQ.HUB_LINK_SHARE_SQL),
     (DQ.revision_link_changes_query, DQ.REVISION_LINK_CHANGES_SQL),
     (DQ.latest_revision_dump_query, DQ.LATEST_REVISION_SQL),
+    (DQ.ranked_search_index_query, DQ.SEARCH_INDEX_SQL),
 ]
 
 
@@ -117,3 +120,38 @@ def test_one_title_and_one_name_over_many_tasks(spark):
     assert [r.req_id for r in versions] == [None] + [k for _, k in changes if k % 3]
     nexts = dict(zip([None] + [k for _, k in changes], changes + [(None, None)]))
     assert [r.ended_by for r in versions] == [None if (k := nexts[r.req_id][1]) is None else "upload" if k % 3 else "delete" for r in versions]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resolved_links(spark, scale):
+    """Against the library's own parts: targets of each line by the SQL statements, and no other change."""
+    folder = os.path.join(data_root(), scale)
+    con = duck(folder)
+    titles = {t for t, in con.execute(GQ.DISTINCT_TITLES_SQL).fetchall()}
+    before = dict(con.execute("SELECT DISTINCT line_id, value FROM wiki_lines").fetchall())
+    found = DQ.resolved_links_dump_query(spark, folder).collect()
+    assert len(found) == len(before) and sum(r.links_rewritten for r in found) > 0
+
+    def base(target):
+        text = re.split(r"[|#]", target)[0].strip(" ")
+        return text[:1].upper() + text[1:]
+
+    any_char = "[^\n\r\x85\u2028\u2029]"
+    for row in found:
+        old, count, made, at = before[row.line_id], 0, "", 0
+        title = re.search(f"<title{any_char}*?>{any_char}*?</title>", old or "")
+        for link in re.finditer(rf"\[\[({any_char}*?)\]\]", old or ""):
+            target = link[1].replace("\t", "")
+            in_title = title and link.start() < title.end() and link.end() > title.start()
+            new = not in_title and target not in titles and base(target) != "" and base(target) in titles
+            made += old[at : link.start()] + (f"[[{base(target)}]]" if new else link[0])
+            at, count = link.end(), count + bool(new)
+        assert (row.value, row.links_rewritten) == (None if old is None else made + old[at:], count)
+
+
+def test_search_reads_one_word(spark, tmp_path):
+    lines = _lines(spark, ["<title>A</title><text>Été 42, été!</text>", "<title>B</title><text x=1>[[A]] ete\u0301 \u00e9t\u00e9</text>", "<title>A</title> no body", "<text>untitled</text>"])
+    ranks = spark.createDataFrame([("A", 0.1), ("B", 0.3)], "title string, rank double")
+    write_index(lines, ranks, str(tmp_path / "index"))
+    assert [tuple(r) for r in search(spark, str(tmp_path / "index"), "ÉTÉ").collect()] == [("\u00e9t\u00e9", "B", 1, 0.3), ("\u00e9t\u00e9", "A", 2, 0.1)]
+    assert {r.word for r in spark.read.parquet(str(tmp_path / "index")).collect()} == {"\u00e9t\u00e9", "ete\u0301", "42", "a"}
