@@ -42,3 +42,71 @@ def clicks_from(graph: LinkGraph, start: str) -> DataFrame:
             drop_work_tables(*seen[:-1])
             seen = [merged, newest]
     return graph.vertices.select("title").join(reduce(DataFrame.union, seen), "title", "left")
+
+
+def _on_cycles_perhaps(links: DataFrame) -> DataFrame:
+    """``links`` without those of pages that no link leads to or from, until none is left to take away."""
+    count = links.count()
+    while count:
+        entered, left = links.select(F.col("dst").alias("src")).distinct(), links.select(F.col("src").alias("dst")).distinct()
+        rest = write_table_once(links.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst"), "links")
+        drop_work_tables(links)
+        before, links, count = count, rest, rest.count()
+        if count == before:
+            break
+    return links
+
+
+def _smallest_that_reaches(links: DataFrame) -> DataFrame:
+    """``(title, root)``: the smallest page from which links lead to each page, itself included."""
+    pages = links.select(F.col("src").alias("title")).union(links.select("dst")).distinct()
+    roots = write_table_once(pages.select("title", F.col("title").alias("root"), F.lit(True).alias("new")), "roots")
+    while not roots.where("new").isEmpty():
+        told = links.join(roots.where("new").select(F.col("title").alias("src"), "root"), "src").groupBy(F.col("dst").alias("title")).agg(F.min("root").alias("told"))
+        less = F.coalesce(F.col("told") < F.col("root"), F.lit(False))
+        now = roots.join(told, "title", "left").select("title", F.when(less, F.col("told")).otherwise(F.col("root")).alias("root"), less.alias("new"))
+        now = write_table_once(now, "roots")
+        drop_work_tables(roots)
+        roots = now
+    return roots.select("title", "root")
+
+
+def _that_reach_their_root(links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pages from which links lead back to their root, with it, and the links between pages of one root."""
+    ends = links.join(roots.withColumnRenamed("title", "src"), "src").join(roots.select(F.col("title").alias("dst"), F.col("root").alias("other")), "dst")
+    inside = write_table_once(ends.where("root = other").select("src", "dst"), "links")
+    newest = write_table_once(roots.where("title = root"), "group")
+    found = newest
+    while not newest.isEmpty():
+        back = inside.join(newest.withColumnRenamed("title", "dst"), "dst").select(F.col("src").alias("title"), "root").distinct()
+        more = write_table_once(back.join(found.select("title"), "title", "left_anti"), "group")
+        both = write_table_once(found.union(more), "group")
+        drop_work_tables(newest, found)
+        newest, found = more, both
+    return found, inside
+
+
+def mutual_groups(graph: LinkGraph) -> DataFrame:
+    """``(title, group_title, num_pages, is_trap)``: the pages that can all reach each other by links.
+
+    A group is named by its smallest title.  It is a trap if it has a link and none leads
+    out of it, so that rank stays in.  Pages on no cycle are taken away first.  Then every
+    page learns the smallest page that reaches it; those that reach that page in turn are
+    its group.  What is left can only form groups among pages with the same smallest one,
+    and goes through the same again, until no link is left.
+    """
+    links = graph.transitions.select("src", "dst").union(graph.hub_transitions.select("src", "dst"))
+    rest, groups = write_table_once(links.where("src != dst"), "links"), []
+    while not (rest := _on_cycles_perhaps(rest)).isEmpty():
+        found, inside = _that_reach_their_root(rest, _smallest_that_reaches(rest))
+        groups.append(found)
+        done = found.select("title")
+        rest = inside.join(done.withColumnRenamed("title", "src"), "src", "left_anti").join(done.withColumnRenamed("title", "dst"), "dst", "left_anti")
+        rest = write_table_once(rest.select("src", "dst"), "links")
+    titles = graph.vertices.select("title")
+    named = titles.join(reduce(DataFrame.union, groups), "title", "left") if groups else titles.withColumn("root", F.lit(None).cast("string"))
+    named = write_table_once(named.select("title", F.coalesce("root", "title").alias("group_title")), "groups")
+    of = lambda end, name: named.select(F.col("title").alias(end), F.col("group_title").alias(name))
+    leaving = links.join(of("src", "group_title"), "src").join(of("dst", "to"), "dst").groupBy("group_title").agg(F.bool_and(F.col("group_title") == F.col("to")).alias("is_trap"))
+    sizes = named.groupBy("group_title").agg(F.count("*").alias("num_pages")).join(leaving, "group_title", "left")
+    return named.join(sizes, "group_title").select("title", "group_title", "num_pages", F.coalesce("is_trap", F.lit(False)).alias("is_trap"))

@@ -13,7 +13,7 @@ from pagegraph.operators import graph as G
 from pagegraph.operators import revisions as V
 from pagegraph.operators.resolve import resolve_links
 from pagegraph.operators.search import write_index
-from pagegraph.operators.traversal import clicks_from
+from pagegraph.operators.traversal import clicks_from, mutual_groups
 from pagegraph.plans import jobs as J
 from pagegraph.plans.graph_queries import _ANY, MULTIGRAPH_BASE_SQL, page_lines
 from pagegraph.plans.rank_queries import PAGERANK_SQL, multigraph, pagerank_query
@@ -89,3 +89,8 @@ def resolved_links_dump_query(spark: SparkSession, folder: str) -> DataFrame:
     resolved = write_table_once(resolve_links(page_lines(spark, folder)), "resolved")
     resolved.select("line_id", "value", "loaded_at").write.parquet(out)
     return read_page_lines(spark, out).join(resolved.select("line_id", "links_rewritten"), "line_id")
+
+
+def mutual_link_groups_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that can all reach each other, and whether rank that enters one ever leaves."""
+    return mutual_groups(multigraph(spark, folder))

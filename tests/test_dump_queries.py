@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pagegraph.operators import parse as P
 from pagegraph.operators import rank as R
 from pagegraph.operators.revisions import link_changes
 from pagegraph.operators.search import search, write_index
-from pagegraph.operators.traversal import clicks_from
+from pagegraph.operators.traversal import clicks_from, mutual_groups
 from pagegraph.operators.versions import object_versions
 from pagegraph.plans import dump_queries as DQ
 from pagegraph.plans import graph_queries as GQ
@@ -155,3 +156,36 @@ def test_search_reads_one_word(spark, tmp_path):
     write_index(lines, ranks, str(tmp_path / "index"))
     assert [tuple(r) for r in search(spark, str(tmp_path / "index"), "ÉTÉ").collect()] == [("\u00e9t\u00e9", "B", 1, 0.3), ("\u00e9t\u00e9", "A", 2, 0.1)]
     assert {r.word for r in spark.read.parquet(str(tmp_path / "index")).collect()} == {"\u00e9t\u00e9", "ete\u0301", "42", "a"}
+
+
+def _reached(targets, start):
+    seen, waiting = {start}, [start]
+    for page in waiting:
+        waiting += (new := targets.get(page, set()) - seen)
+        seen |= new
+    return seen
+
+
+@pytest.mark.parametrize("seed", ["sf0.001", 1, 2])
+def test_mutual_groups_against_plain_reach(spark, seed):
+    """On the small dump, and on a chain, rings, nested rings and chance links."""
+    if seed == "sf0.001":
+        titles, edges = _edges(os.path.join(data_root(), seed))
+        found = DQ.mutual_link_groups_query(spark, os.path.join(data_root(), seed)).collect()
+    else:
+        chance = random.Random(seed)
+        edges = [(f"c{k}", f"c{k + 1}") for k in range(6)] + [(f"r{k}", f"r{(k + 1) % 7}") for k in range(7)] + [("r2", "s1"), ("s1", "s2"), ("s2", "s1"), ("own", "own")]
+        edges += [(f"x{chance.randrange(25)}", f"x{chance.randrange(25)}") for _ in range(32)]
+        titles = sorted({t for e in edges for t in e})
+        graph = R.build_graph(spark, P.parse_pages(_lines(spark, [f"<title>{a}</title>[[{b}]]" for a, b in edges])))
+        found = mutual_groups(graph).collect()
+    targets = {}
+    for src, dst in edges:
+        targets.setdefault(src, set()).add(dst)
+    reach = {t: _reached(targets, t) for t in titles}
+    expected = {}
+    for t in titles:
+        group = {o for o in reach[t] if t in reach[o]}
+        out = [dst for o in group for dst in targets.get(o, ())]
+        expected[t] = (min(group), len(group), bool(out) and group.issuperset(out))
+    assert {r.title: tuple(r)[1:] for r in found} == expected and len(found) == len(titles)
