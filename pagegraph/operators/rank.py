@@ -126,13 +126,18 @@ def build_graph(
     """
     kept = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        edges = build_edges(kept, mode)
-        vertices = vertex_roles(kept).select("title")
-        return assemble_graph(spark, vertices, transitions_from_edges(edges, mode), partitions)
+        return graph_of_kept(spark, kept, mode, partitions)
     finally:
         kept.unpersist()
 
 
+def graph_of_kept(spark: SparkSession, kept: DataFrame, mode: str = MULTIGRAPH, partitions: int | None = None) -> LinkGraph:
+    """The same from parsed pages that the caller keeps, to use them further."""
+    edges = build_edges(kept, mode)
+    vertices = vertex_roles(kept).select("title")
+    return assemble_graph(spark, vertices, transitions_from_edges(edges, mode), partitions)
+
+
 def init_ranks(vertices: DataFrame, n: int) -> DataFrame:
     """Every vertex at 1/N."""
     return vertices.select("title", F.lit(1.0 / n).alias("rank"))

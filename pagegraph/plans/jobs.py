@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +49,13 @@ def _state_folder(output: str, round_no: int) -> str:
 
 def initial_state(spark: SparkSession, lines: DataFrame, partitions: int | None = None) -> tuple[R.LinkGraph, DataFrame]:
     """Multigraph graph and its adjacency ``(title, outlinks)``, bucketed by title; the dump is parsed once."""
-    parsed = write_table_once(P.parse_pages(lines, MULTIGRAPH), "parsed")
-    graph = R.build_graph(spark, parsed, MULTIGRAPH, partitions)
-    adjacency = G.build_adjacency(graph.vertices.select("title"), G.build_edges(parsed))
-    adjacency = write_bucketed(adjacency, "title", graph.partitions, "adjacency")
-    drop_work_tables(parsed)
-    return graph, adjacency
+    parsed = P.parse_pages(lines, MULTIGRAPH).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        graph = R.graph_of_kept(spark, parsed, MULTIGRAPH, partitions)
+        adjacency = G.build_adjacency(graph.vertices.select("title"), G.build_edges(parsed))
+        return graph, write_bucketed(adjacency, "title", graph.partitions, "adjacency")
+    finally:
+        parsed.unpersist()
 
 
 def uniform_state(lines: DataFrame) -> DataFrame:
