@@ -9,6 +9,10 @@ counted instead of compared.
 A group's suffixes are sorted in two stages: those smaller than their successor
 directly, the others by scanning the buckets of first bytes in order.  Passages then
 recur exactly where neighbours in that order have ``length`` bytes in common.
+
+A group with very many stretches is divided first: its stretches are cut into short
+runs of passages, grouped by the bytes that all passages of a run hold, and each such
+part is sorted by itself.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pagegraph.session import write_table_once
 
 #: Bytes whose hashes group passages.
 GRAM = 16
-#: Bytes sorted at a time, and the distinct stretches from which a group's passages are counted instead.
+#: Bytes sorted at a time, and the most distinct stretches of a group that is not divided.
 BLOCK, CROWD = 1 << 18, 1000
 #: Stands between stretches; no UTF-8 text holds it.
 _END = 255
@@ -39,25 +43,34 @@ def _digests(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mix((sums[ends] - sums[begins]) * powers(len(text) + 1)[1][begins])
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Begins of all suffixes of a byte array, sorted by their first ``depth`` bytes."""
+def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Begins of a byte array's suffixes, or of those ``wanted``, sorted by their first ``depth`` bytes.
+
+    A suffix larger than its successor takes its place from it, so beside the wanted
+    suffixes only those up to the next directly sorted one are ordered.
+    """
     n = len(text)
     rises = np.sign(np.diff(text.astype(np.int16), append=-1))
     turn = np.minimum.accumulate(np.where(rises != 0, np.arange(n), n - 1)[::-1])[::-1]
     smaller = rises[turn] > 0
+    wanted = np.ones(n, bool) if wanted is None else wanted
+    settled = np.minimum.accumulate(np.where(smaller, np.arange(n), n - 1)[::-1])[::-1][wanted]
+    opened = np.bincount(np.flatnonzero(wanted), minlength=n + 1) - np.bincount(settled + 1, minlength=n + 1)
+    needed = np.cumsum(opened)[:n] > 0
     raw = text.tobytes()
-    places = np.flatnonzero(smaller)
+    places = np.flatnonzero(smaller & needed)
     _, one, kind = np.unique(_digests(text, places, np.minimum(places + depth, n)), return_index=True, return_inverse=True)
     begins = [raw[i : i + depth] for i in places[one].tolist()]
     rank = np.empty(len(begins), np.int64)
     rank[sorted(range(len(begins)), key=begins.__getitem__)] = np.arange(len(begins))
     direct = places[np.argsort(rank[kind], kind="stable")]
     cuts = np.searchsorted(text[direct], np.arange(257))
+    induced = needed & ~smaller
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
 
     def induce(scanned: np.ndarray) -> None:
         before = scanned[scanned > 0] - 1
-        before = before[~smaller[before]]
+        before = before[induced[before]]
         first = text[before]
         order = np.argsort(first, kind="stable")
         before, first = before[order], first[order]
@@ -75,7 +88,24 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
             induce(larger)
         found.append(direct[cuts[byte] : cuts[byte + 1]])
         induce(found[-1])
-    return np.concatenate(found)
+    order = np.concatenate(found)
+    return order[wanted[order]]
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes each suffix in ``order`` has in common with the one before it, ``most`` at the most.
+
+    Hashes of ever shorter stretches extend the prefix: each is half as long as the last.
+    """
+    sums, inverse = prefix_sums(text, _VALUE), powers(len(text) + 1)[1]
+    a, b = order[:-1].copy(), order[1:].copy()
+    for step in (1 << k for k in reversed(range(most.bit_length()))):
+        ends = np.minimum(a + step, len(text)), np.minimum(b + step, len(text))
+        same = (sums[ends[0]] - sums[a]) * inverse[a] == (sums[ends[1]] - sums[b]) * inverse[b]
+        same &= np.maximum(a, b) + step <= len(text)
+        a += same * step
+        b += same * step
+    return np.append(0, np.minimum(a - order[:-1], most))[: len(order)]
 
 
 def recurring(stretches: list[bytes], length: int) -> list[np.ndarray]:
@@ -86,10 +116,8 @@ def recurring(stretches: list[bytes], length: int) -> list[np.ndarray]:
     whole = np.zeros(len(text), bool)
     for first, size in zip(firsts.tolist(), sizes.tolist()):
         whole[first : first + max(0, size - length)] = True
-    order = suffix_order(text, length)
-    order = order[whole[order]]
-    begins = _digests(text, order, order + length)
-    same = begins[1:] == begins[:-1]
+    order = suffix_order(text, length, whole)
+    same = common_prefixes(text, order, length)[1:] >= length
     again = np.zeros(len(text), bool)
     again[order[:-1][same]] = again[order[1:][same]] = True
     edges = [np.flatnonzero(np.diff(again[a : a + n].astype(np.int8), prepend=0)).reshape(-1, 2) for a, n in zip(firsts.tolist(), sizes.tolist())]
@@ -162,30 +190,32 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
-    """Runs of recurring passages (their first place ``at`` and number ``n``), from the suffix arrays of whole groups."""
+    """Runs of recurring passages (their first place ``at`` and number ``n``), from the suffix arrays of whole groups.
+
+    Rows are the ``bytes`` from place ``at`` on of the stretch ``low``, ``digest``, and their ``group``.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, bytes]] = []
+        rows: list[tuple[int, int, int, int, bytes]] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
-            found = recurring([r[2] for r in rows], length)
-            counts = [len(f) for f in found]
-            columns = [np.repeat(np.array([r[k] for r in rows], np.int64), counts) for k in (0, 1)]
-            columns += np.concatenate(found).astype(np.int64).T.copy().tolist()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["low", "digest", "at", "n"])
+            found = recurring([r[4] for r in rows], length)
+            low, digest, at = (np.repeat(np.array([r[k] for r in rows], np.int64), [len(f) for f in found]) for k in (1, 2, 3))
+            first, n = np.concatenate(found).astype(np.int64).T
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (low, digest, at + first, n)], names=["low", "digest", "at", "n"])
 
         for batch in batches:
-            for low, digest, part in zip(*(batch.column(c).to_pylist() for c in ("low", "digest", "bytes"))):
-                if size >= BLOCK and low != rows[-1][0]:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= BLOCK and row[0] != rows[-1][0]:
                     yield flush()
                     rows, size = [], 0
-                rows.append((low, digest, part))
-                size += len(part)
+                rows.append(row)
+                size += len(row[4])
         if rows:
             yield flush()
 
-    grouped = stretches.select("low", "digest", "bytes").repartition("low").sortWithinPartitions("low")
+    grouped = stretches.select("group", "low", "digest", "at", "bytes").repartition("group").sortWithinPartitions("group")
     return grouped.mapInArrow(search, "low long, digest long, at long, n long")
 
 
@@ -209,12 +239,13 @@ def _pieces(low: int, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return new, digest(shared, shared + length - step + 1), digest(new, new + counts + length - 1), counts, digest(begins, begins + length)
 
 
-def _counted_passages(stretches: DataFrame, length: int) -> DataFrame:
-    """The same for groups with very many stretches, by counting hashes, which no single task has to do.
+def _divided_groups(stretches: DataFrame, length: int) -> DataFrame:
+    """The same for groups with very many stretches, which are divided by the shared bytes of short runs.
 
-    Short runs of passages are counted first.  One whose shared bytes are found nowhere
-    else has no recurring passage; one that is found again as a whole has no other.  Only
-    the passages of the remaining runs are counted one by one.
+    A run whose shared bytes are found nowhere else has no recurring passage; one that is
+    found again as a whole has no other, and one copy stands for all beside different runs.
+    Where even a part has very many different runs, they are divided into single passages,
+    which are equal or not, so nothing is left to sort.
     """
     names = ["low", "digest", "at", "shared", "whole", "passages"]
 
@@ -237,11 +268,17 @@ def _counted_passages(stretches: DataFrame, length: int) -> DataFrame:
     copied = again(runs, "whole")
     whole = runs.join(copied, "whole", "left_semi").select("low", "digest", "at", F.size("passages").cast("long").alias("n"))
 
-    # One copy of each whole run stands for all when the other runs look for their passages.
     rest = runs.join(copied, "whole", "left_anti").unionByName(runs.join(copied, "whole", "left_semi").dropDuplicates(["whole"]))
-    passages = rest.select("low", "digest", "at", F.posexplode("passages").alias("k", "passage"))
+    rest = write_table_once(rest, "parts")
+    parts = rest.groupBy("shared").agg(F.count("*").alias("variants")).where("variants > 1")
+    small = rest.join(parts.where(F.col("variants") <= CROWD), "shared", "left_semi")
+    cut = F.expr(f"substring(bytes, int(at) + 1, size(passages) + {length - 1})").alias("bytes")
+    small = small.join(stretches.select("low", "digest", "bytes"), ["low", "digest"]).select(F.col("shared").alias("group"), "low", "digest", "at", cut)
+
+    large = rest.join(parts.where(F.col("variants") > CROWD), "shared", "left_semi")
+    passages = large.select("low", "digest", "at", F.posexplode("passages").alias("k", "passage"))
     single = passages.join(again(passages, "passage"), "passage", "left_semi")
-    return whole.union(single.select("low", "digest", F.col("at") + F.col("k"), F.lit(1).cast("long")))
+    return whole.union(_sorted_groups(small, length)).union(single.select("low", "digest", F.col("at") + F.col("k"), F.lit(1).cast("long")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,7 +300,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     kinds = write_table_once(kinds.join(groups, "low").where("times > 1 or variants > 1 or twice"), "kinds")
     various = kinds.where("variants > 1 or times = 1").select("place.*", "low", "digest", "n", (F.col("variants") > CROWD).alias("crowded"))
     parts = write_table_once(_cut_out(texts.select("row", "text"), various, length), "parts")
-    found = _sorted_groups(parts.where("not crowded"), length).union(_counted_passages(parts.where("crowded"), length))
+    plain = parts.where("not crowded").select(F.col("low").alias("group"), "low", "digest", F.lit(0).cast("long").alias("at"), "bytes")
+    found = _sorted_groups(plain, length).union(_divided_groups(parts.where("crowded"), length))
 
     # All runs of one stretch stay in one row; a stretch's own length bounds their number.
     found = found.groupBy("low", "digest").agg(F.collect_list(F.struct("at", "n")).alias("found"))
