@@ -191,8 +191,10 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return with_verdict(requests).where(F.col("verdict") != "valid").distinct()
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    return with_verdict(distinct_requests(requests)).where(F.col("verdict") == "valid").drop("verdict")
+def valid_reads(requests: DataFrame, op: str) -> DataFrame:
+    """Valid requests of one operation, one row each and without contents: ``(req_id, ts, name)``."""
+    valid = with_verdict(requests).where((F.col("verdict") == "valid") & (F.col("op") == op))
+    return valid.select("req_id", "ts", "name").distinct()
 
 
 def logged_mutations(requests: DataFrame) -> DataFrame:
@@ -204,13 +206,8 @@ def logged_mutations(requests: DataFrame) -> DataFrame:
     return valid.select("req_id", "ts", "name", (F.col("op") == "upload").alias("is_upload"), "content")
 
 
-def mutations(requests: DataFrame) -> DataFrame:
-    """Valid uploads and deletes, one row per request: ``(req_id, ts, name, is_upload, content)``."""
-    return logged_mutations(requests).distinct()
-
-
 def sized_mutations(requests: DataFrame) -> DataFrame:
-    """The same with each content's ``size`` in its place, taken before repeats are removed."""
+    """One row per valid upload or delete, with its content's ``size``, taken before repeats are removed."""
     return logged_mutations(requests).select("req_id", "ts", "name", "is_upload", byte_length("content").alias("size")).distinct()
 
 

@@ -39,3 +39,12 @@ def test_query_matches_sql(spark, query, sql, scale):
 
     folder = os.path.join(data_root(), scale)
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_running_totals_over_many_stretches_of_the_log(spark, sf001):
+    """Small logs are read as one stretch; here each keeps its own."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same(OQ.stats_as_of_request_query(spark, sf001), duck(sf001), OQ.STATS_AS_OF_SQL)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
