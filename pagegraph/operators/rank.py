@@ -76,7 +76,8 @@ def transitions_from_edges(edges: DataFrame, mode: str = MULTIGRAPH) -> DataFram
     if check_mode(mode) == PER_RECORD:
         return edges.groupBy("src", "dst").agg(F.sum("share").alias("weight"))
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("cnt"))
-    degree = pairs.groupBy("src").agg(F.sum("cnt").alias("degree"))
+    # Counted from the edges: from the pairs, these would be made and shuffled a second time.
+    degree = edges.groupBy("src").agg(F.count("*").alias("degree"))
     return pairs.join(degree, "src").select("src", "dst", (F.col("cnt") / F.col("degree")).alias("weight"))
 
 
@@ -314,8 +315,12 @@ def rank_change_per_round(graph: LinkGraph, iterations: int = 10, alpha: float =
 
 
 def attach_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(title, rank, outlinks)``: structure joined with rank on title (inner)."""
-    return adjacency.join(ranks, "title", "inner").select("title", "rank", "outlinks")
+    """``(title, rank, outlinks)``: structure joined with rank on title (inner).
+
+    Of two tables with the same buckets, the result has one partition for each bucket, also
+    where the ranks are few enough to be broadcast.
+    """
+    return adjacency.join(ranks.hint("shuffle_hash"), "title", "inner").select("title", "rank", "outlinks")
 
 
 def sort_ranking(ranks: DataFrame) -> DataFrame:
