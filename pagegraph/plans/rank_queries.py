@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pagegraph import DISTINCT_LINKS, MULTIGRAPH, PER_RECORD
 from pagegraph.operators import graph as G
 from pagegraph.operators import rank as R
+from pagegraph.operators.parse import pages_of_mode, parse_pages, titles_and_links
 from pagegraph.plans.graph_queries import MULTIGRAPH_BASE_SQL, page_lines, parsed_pages
 from pagegraph.plans.jobs import initial_state
-from pagegraph.session import write_table_once
+from pagegraph.session import drop_work_tables, write_table_once
 
 ITERATIONS = 10
 ALPHA = 0.15
@@ -176,19 +177,19 @@ def scatter_contributions_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_contributions_query(spark: SparkSession, folder: str) -> DataFrame:
     g = multigraph(spark, folder)
-    contribs = R.graph_contributions(g, R.init_ranks(g.vertices, g.n))
-    return R.sum_contributions(g.vertices.select("title"), contribs)
+    contribs = R.graph_contributions(g, R.uniform_ranks(g))
+    return R.sum_contributions(g, contribs).select("title", F.col("rank").alias("mass"))
 
 
 def rank_step_query(spark: SparkSession, folder: str) -> DataFrame:
     g = multigraph(spark, folder)
-    return R.rank_step(g, R.init_ranks(g.vertices, g.n), ALPHA)
+    return R.rank_step(g, R.uniform_ranks(g), ALPHA).select("title", "rank")
 
 
 def attach_ranks_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's outlinks beside its rank after one round; the dump is parsed once."""
     graph, adjacency = initial_state(spark, page_lines(spark, folder))
-    return R.attach_ranks(adjacency, R.pagerank_on_graph(graph, 1, ALPHA))
+    return R.attach_ranks(adjacency, dict(R.rank_rounds(graph, 1, ALPHA))[1])
 
 
 def rank_history_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,12 +224,14 @@ def sort_ranking_query(spark: SparkSession, folder: str, k: int = 100) -> DataFr
 
 def mode_rank_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of every vertex under the three modes side by side; null where not a vertex."""
-    m = pagerank_query(spark, folder).withColumnRenamed("rank", "rank_multigraph")
-    d = pagerank_distinct_links_query(spark, folder).withColumnRenamed("rank", "rank_distinct_links")
-    p = pagerank_per_record_query(spark, folder).withColumnRenamed("rank", "rank_per_record")
-    return m.join(d, "title", "full_outer").join(p, "title", "full_outer").select(
-        "title", "rank_multigraph", "rank_distinct_links", "rank_per_record"
-    )
+    lines = page_lines(spark, folder)
+    both = write_table_once(titles_and_links(lines), "pages")
+    pages = {mode: pages_of_mode(both, mode) for mode in (MULTIGRAPH, DISTINCT_LINKS)} | {PER_RECORD: parse_pages(lines, PER_RECORD)}
+    graph = R.build_joint_graph(spark, {f"rank_{mode}": (parsed, mode) for mode, parsed in pages.items()})
+    drop_work_tables(both)
+    ranks = R.pagerank_on_graph(graph, {f"rank_{mode}": R.updates_for(mode, ITERATIONS) for mode in pages}, ALPHA)
+    graph.drop()
+    return ranks
 
 
 def pagerank_converged_rounds_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,3 +169,27 @@ def test_hub_sources_add_up_with_the_others(spark, monkeypatch, share):
     for _ in range(2):
         hub, leaf = 0.15 / 61 + 0.85 * 30 * leaf, 0.15 / 61 + 0.85 * hub / 60
     assert ranks == pytest.approx({"Hub": hub} | {f"T{k}": leaf for k in range(60)})
+
+
+def test_rankings_side_by_side_equal_each_alone(spark):
+    """Modes differ in vertices, shares and number of rounds, and share one loop."""
+    pages = {mode: P.parse_pages(lines_df(spark, MESSY), mode) for mode in EXPECTED_MESSY}
+    rounds = {MULTIGRAPH: 2, DISTINCT_LINKS: 3, PER_RECORD: 1}
+    graph = R.build_joint_graph(spark, {mode: (parsed, mode) for mode, parsed in pages.items()})
+    found = R.pagerank_on_graph(graph, rounds, 0.15).collect()
+    for mode in pages:
+        assert {r.title: r[mode] for r in found if r[mode] is not None} == pytest.approx(ranks_of(spark, MESSY, mode, rounds[mode]))
+
+
+def test_titles_with_equal_numbers_are_numbered_anew(spark, monkeypatch):
+    right = R.title_number
+    monkeypatch.setattr(R, "title_number", lambda title, seed: right(title, seed) % 2 if seed == 0 else right(title, seed))
+    graph = R.build_graph(spark, P.parse_pages(lines_df(spark, CLEAN)))
+    assert graph.seed == 1 and graph.counts == {"rank": 5}
+    assert {r.title: r.rank for r in R.pagerank_on_graph(graph, 0).collect()} == dict.fromkeys("ABCDE", 0.2)
+
+
+def test_a_round_moves_no_titles(spark):
+    graph = R.build_graph(spark, P.parse_pages(lines_df(spark, CLEAN)))
+    sent = R.graph_contributions(graph, R.uniform_ranks(graph))
+    assert dict(sent.dtypes) == {"dst": "bigint", "rank": "double"}
