@@ -299,12 +299,19 @@ def rank_shift(spark: SparkSession, old_lines: DataFrame, new_lines: DataFrame,
     fall just because the dump grew.  It and ``old_rank`` are null for new vertices.  An
     old dump without titled lines has no vertices.
     """
-    new = pagerank(spark, parse_pages(new_lines), iterations, alpha)
-    parsed = parse_pages(old_lines)
-    old = new.limit(0) if parsed.isEmpty() else pagerank(spark, parsed, iterations, alpha)
-    grown = (F.col("new_rank") * new.count()) / (F.col("old_rank") * old.count())
-    both = new.withColumnRenamed("rank", "new_rank").join(old.withColumnRenamed("rank", "old_rank"), "title", "left")
-    return both.select("title", "old_rank", "new_rank", grown.alias("growth"))
+    check_alpha(alpha)
+    pages = {"new_rank": (parse_pages(new_lines), MULTIGRAPH)}
+    old = parse_pages(old_lines)
+    if not old.isEmpty():
+        pages["old_rank"] = old, MULTIGRAPH
+    graph = build_joint_graph(spark, pages)
+    ranks = pagerank_on_graph(graph, iterations, alpha)
+    if iterations > 0:  # else the ranks are a view of the vertices
+        graph.drop()
+    if "old_rank" not in pages:
+        ranks = ranks.withColumn("old_rank", F.lit(None).cast("double"))
+    grown = (F.col("new_rank") * graph.counts["new_rank"]) / (F.col("old_rank") * graph.counts.get("old_rank", 0))
+    return ranks.where("new_rank is not null").select("title", "old_rank", "new_rank", grown.alias("growth"))
 
 
 def rank_history(graph: LinkGraph, iterations: int = 10, alpha: float = 0.15) -> DataFrame:

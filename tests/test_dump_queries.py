@@ -189,3 +189,12 @@ def test_mutual_groups_against_plain_reach(spark, seed):
         out = [dst for o in group for dst in targets.get(o, ())]
         expected[t] = (min(group), len(group), bool(out) and group.issuperset(out))
     assert {r.title: tuple(r)[1:] for r in found} == expected and len(found) == len(titles)
+
+
+def test_rank_shift_ranks_both_dumps_in_the_same_rounds(spark, monkeypatch):
+    step, rounds = R.rank_step, []
+    monkeypatch.setattr(R, "rank_step", lambda graph, *rest: rounds.append(list(graph.counts)) or step(graph, *rest))
+    old, new = _lines(spark, ["<title>A</title>[[B]]"]), _lines(spark, ["<title>A</title>[[B]]", "<title>B</title>[[C]]"])
+    found = {r.title: (r.old_rank, r.new_rank) for r in R.rank_shift(spark, old, new, 1, 0.15).collect()}
+    assert rounds == [["new_rank", "old_rank"]]
+    assert found["B"] == pytest.approx((0.5, 0.05 + 0.85 / 3)) and found["C"][0] is None
