@@ -13,22 +13,29 @@ _BODY = "<text.*?>(.*?)</text>"
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-def word_occurrences(lines: DataFrame) -> DataFrame:
-    """``(word, title, occurrences)``: how often each word stands in the bodies of a title's lines, in lower case."""
-    bodies = lines.select("line_id", regex_title("value").alias("title"), F.regexp_extract("value", _BODY, 1).alias("body"))
-    found = bodies.where("title is not null").distinct().select("title", F.explode(F.regexp_extract_all("body", F.lit(_WORD), 0)).alias("word"))
-    return found.groupBy(F.lower("word").alias("word"), "title").agg(F.count("*").alias("occurrences"))
+def ranked_bodies(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(title, rank, body)`` of every titled line, one row per line.
+
+    Ranks are first joined to lines without their bodies; those are then moved once, by
+    line, so that a title with very many lines is no load for a single task.
+    """
+    titled = lines.select("line_id", regex_title("value").alias("title"), F.regexp_extract("value", _BODY, 1).alias("body")).where("title is not null")
+    ranked = titled.select("line_id", "title").distinct().join(ranks, "title")
+    return titled.join(ranked, ["line_id", "title"]).distinct().select("title", "rank", "body")
 
 
 def write_index(lines: DataFrame, ranks: DataFrame, path: str) -> None:
     """Write ``(word, title, occurrences, rank)``, each word's pages together, best rank first.
 
     Files and their row groups hold ranges of words, so a search for one word skips all
-    others.  A very common word takes up several files.
+    others.  A very common word takes up several files.  Words are moved once, straight to
+    their place in the index, and counted there.
     """
     order = ["word", F.col("rank").desc(), "title"]
-    index = word_occurrences(lines).join(ranks, "title").select("word", "title", "occurrences", "rank")
-    index.repartitionByRange(default_partitions(lines.sparkSession), *order).sortWithinPartitions(*order).write.parquet(path)
+    words = ranked_bodies(lines, ranks).select(F.explode(F.regexp_extract_all("body", F.lit(_WORD), 0)).alias("word"), "title", "rank")
+    placed = words.withColumn("word", F.lower("word")).repartitionByRange(default_partitions(lines.sparkSession), *order)
+    index = placed.groupBy("word", "title", "rank").agg(F.count("*").alias("occurrences")).select("word", "title", "occurrences", "rank")
+    index.sortWithinPartitions(*order).write.parquet(path)
 
 
 def search(spark: SparkSession, path: str, word: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pagegraph.operators import parse as P
 from pagegraph.operators import rank as R
 from pagegraph.operators.revisions import link_changes
-from pagegraph.operators.search import search, write_index
+from pagegraph.operators.search import ranked_bodies, search, write_index
 from pagegraph.operators.traversal import clicks_from, mutual_groups
 from pagegraph.operators.versions import object_versions
 from pagegraph.plans import dump_queries as DQ
@@ -198,3 +198,11 @@ def test_rank_shift_ranks_both_dumps_in_the_same_rounds(spark, monkeypatch):
     found = {r.title: (r.old_rank, r.new_rank) for r in R.rank_shift(spark, old, new, 1, 0.15).collect()}
     assert rounds == [["new_rank", "old_rank"]]
     assert found["B"] == pytest.approx((0.5, 0.05 + 0.85 / 3)) and found["C"][0] is None
+
+
+def test_bodies_have_their_rank_before_words_are_cut(spark):
+    """Copies of a line count once, two lines of one title with the same body twice."""
+    page = "<title>A</title><text>one two</text>"
+    lines = spark.createDataFrame([(1, page), (1, page), (2, page), (3, "<text>untitled</text>")], "line_id long, value string")
+    ranks = spark.createDataFrame([("A", 0.5), ("B", 0.25)], "title string, rank double")
+    assert [tuple(r) for r in ranked_bodies(lines, ranks).collect()] == [("A", 0.5, "one two")] * 2
